@@ -36,8 +36,9 @@ def utc_text(col: Column | str) -> Column:
     secs = F.unix_seconds(_c(col))
     day = _unix_day(col)
     sod = secs - day * F.lit(SECONDS_PER_DAY)
-    return F.format_string("%s %02d:%02d:%02d", F.date_from_unix_date(day.cast("int")).cast("string"),
+    text = F.format_string("%s %02d:%02d:%02d", F.date_from_unix_date(day.cast("int")).cast("string"),
                            (sod / 3600).cast("int"), ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+    return F.when(secs.isNotNull(), text)
 
 
 def ingest_stamp(col: Column | str) -> Column:

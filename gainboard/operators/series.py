@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 # Sentinel chunk for rows without a store time: sorts after every real day,
 # matching the NULL-last series order, and keeps the chunk key non-NULL.
-_NULL_CHUNK = F.lit("9999-12-31 00:00:00").cast("timestamp")
+NULL_CHUNK_TEXT = "9999-12-31 00:00:00"
 _ORDER = ("created_date", "id")
 
 
 def _with_chunk(rows: DataFrame, chunk_unit: str) -> DataFrame:
-    return rows.withColumn(CHUNK, F.coalesce(F.date_trunc(chunk_unit, "created_date"), _NULL_CHUNK))
+    return rows.withColumn(CHUNK, F.coalesce(F.date_trunc(chunk_unit, "created_date"),
+                                           F.lit(NULL_CHUNK_TEXT).cast("timestamp")))
 
 
 def _row_order_struct() -> Column:
