@@ -36,6 +36,13 @@ def metric_order(joined: DataFrame, metric: str) -> DataFrame:
     return firsts.select("metric", F.row_number().over(w).cast("int").alias("position"))
 
 
+def metric_order_from_keys(latest: DataFrame, metric: str) -> DataFrame:
+    """(metric, position) from per-series ``first_key`` values (see series_latest)."""
+    firsts = latest.groupBy(F.col(metric).alias("metric")).agg(F.min("first_key").alias("first_key"))
+    w = Window.orderBy(F.col("first_key"), F.col("metric"))
+    return firsts.select("metric", F.row_number().over(w).cast("int").alias("position"))
+
+
 def ordered_metrics(order: DataFrame) -> list[str]:
     """The metric list of a wide report, in column order."""
     rows = order.orderBy("position").limit(MAX_REPORT_METRICS + 1).collect()

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from gainboard.functions.labels import contains_any
 from gainboard.schemas import FAMILIES, Family
 
-# Buckets used to rank scores without a single global sort task.
-RANK_BUCKETS = 1000
+# Value ranges used to rank scores without one global sort task.
+RANK_BUCKETS = 200
 
 
 def usable_rates(rates: DataFrame) -> DataFrame:
@@ -96,6 +96,9 @@ def competition_rank(scores: DataFrame, group: str = "family", value: str = "sco
     top, and rows are ranked only inside their own range.
     """
     probs = [i / buckets for i in range(1, buckets)]
+    # The scores feed three branches; cut the lineage once instead of
+    # recomputing them (written to the session's checkpoint folder).
+    scores = scores.checkpoint(eager=True)
     scored = scores.filter(F.col(value).isNotNull())
     cuts = scored.groupBy(group).agg(
         F.array_distinct(F.percentile_approx(value, probs, 10 * buckets)).alias("_cuts"))

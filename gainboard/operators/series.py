@@ -36,8 +36,8 @@ _ORDER = ("created_date", "id")
 
 
 def _with_chunk(rows: DataFrame, chunk_unit: str) -> DataFrame:
-    return rows.withColumn(CHUNK, F.coalesce(F.date_trunc(chunk_unit, "created_date"),
-                                           F.lit(NULL_CHUNK_TEXT).cast("timestamp")))
+    chunk = F.coalesce(F.date_trunc(chunk_unit, "created_date"), F.lit(NULL_CHUNK_TEXT).cast("timestamp"))
+    return rows.withColumn(CHUNK, chunk)
 
 
 def _row_order_struct() -> Column:
@@ -51,19 +51,24 @@ def _chunk_local(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     """Per-row deltas and running sums inside each chunk."""
     w = Window.partitionBy(*keys, CHUNK).orderBy(F.col("created_date").asc_nulls_last(), F.col("id"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = rows.withColumn("_first", F.lag("id").over(w).isNull())
-    for c in dict.fromkeys([*measures, *carry]):
-        out = out.withColumn(f"_prev_{c}", F.lag(c).over(w))
-    for m in measures:
-        out = out.withColumn(
-            f"_ld_{m}",
-            F.when(F.col("_first"), F.lit(0)).otherwise(F.coalesce(F.col(m) - F.col(f"_prev_{m}"), F.lit(0))))
-        out = out.withColumn(f"_lc_{m}", F.sum(f"_ld_{m}").over(running))
+    tracked = list(dict.fromkeys([*measures, *carry]))
+    first = F.lag("id").over(w).isNull()
+    out = rows.select("*", first.alias("_first"), *[F.lag(c).over(w).alias(f"_prev_{c}") for c in tracked])
+    local_delta = {m: F.when(F.col("_first"), F.lit(0))
+                       .otherwise(F.coalesce(F.col(m) - F.col(f"_prev_{m}"), F.lit(0))) for m in measures}
+    out = out.select("*", *[d.alias(f"_ld_{m}") for m, d in local_delta.items()])
+    if measures:
+        out = out.select("*", *[F.sum(f"_ld_{m}").over(running).alias(f"_lc_{m}") for m in measures])
     return out
 
 
+def first_key() -> Column:
+    """Report-order key of a joined row: team (NULL last), then rsn."""
+    return F.struct(F.col("team").isNull().alias("no_team"), F.col("team"), F.col("rsn"))
+
+
 def _chunk_summary(local: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                   carry: Sequence[str], latest_cols: Sequence[str]) -> DataFrame:
+                   carry: Sequence[str], latest_cols: Sequence[str], with_first_key: bool) -> DataFrame:
     """One row per chunk, with the boundary delta and the gain of earlier chunks."""
     order = _row_order_struct()
     tracked = list(dict.fromkeys([*measures, *carry]))
@@ -75,18 +80,20 @@ def _chunk_summary(local: DataFrame, keys: Sequence[str], measures: Sequence[str
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_ld_{m}").alias(f"_ls_{m}") for m in measures],
     ]
+    if with_first_key:
+        aggs.append(F.min(first_key()).alias("_fk"))
     summary = local.groupBy(*keys, CHUNK).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(CHUNK)
-    summary = summary.withColumn("_prev_tail", F.lag("_tail").over(ws))
-    for m in measures:
-        summary = summary.withColumn(
-            f"_bd_{m}",
-            F.when(F.col("_prev_tail").isNull(), F.lit(0))
-             .otherwise(F.coalesce(F.col(f"_head.{m}") - F.col(f"_prev_tail.{m}"), F.lit(0))))
-        summary = summary.withColumn(f"_ct_{m}", F.col(f"_bd_{m}") + F.col(f"_ls_{m}"))
-        summary = summary.withColumn(
-            f"_off_{m}",
-            F.coalesce(F.sum(f"_ct_{m}").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    summary = summary.select("*", F.lag("_tail").over(ws).alias("_prev_tail"))
+    boundary = {m: F.when(F.col("_prev_tail").isNull(), F.lit(0))
+                    .otherwise(F.coalesce(F.col(f"_head.{m}") - F.col(f"_prev_tail.{m}"), F.lit(0)))
+                for m in measures}
+    summary = summary.select("*", *[b.alias(f"_bd_{m}") for m, b in boundary.items()])
+    summary = summary.select("*", *[(F.col(f"_bd_{m}") + F.col(f"_ls_{m}")).alias(f"_ct_{m}") for m in measures])
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    if measures:
+        summary = summary.select("*", *[F.coalesce(F.sum(f"_ct_{m}").over(before), F.lit(0)).alias(f"_off_{m}")
+                                        for m in measures])
     return summary
 
 
@@ -100,7 +107,7 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     """
     rows = _with_chunk(rows, chunk_unit)
     local = _chunk_local(rows, keys, measures, carry)
-    summary = _chunk_summary(local, keys, measures, carry, ()).select(
+    summary = _chunk_summary(local, keys, measures, carry, (), False).select(
         *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.col(CHUNK).alias("_schunk"),
         "_prev_tail", *[F.col(f"_bd_{m}") for m in measures], *[F.col(f"_off_{m}") for m in measures])
     # Summary keys are renamed so the join back is unambiguous; NULL keys
@@ -121,24 +128,30 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
 
 
 def series_latest(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                  latest_cols: Sequence[str] = (), chunk_unit: str = "day") -> DataFrame:
+                  latest_cols: Sequence[str] = (), chunk_unit: str = "day",
+                  with_first_key: bool = False) -> DataFrame:
     """One row per series: its latest row with the last change and total gain.
 
     Returns ``keys``, then ``latest_cols`` and each measure taken from the
     latest row, ``delta_<m>`` (its change from the row before) and
-    ``cumulative_<m>`` (the gain since the first row).
+    ``cumulative_<m>`` (the gain since the first row).  With
+    ``with_first_key`` it also returns ``first_key``: the smallest
+    (team NULL last, team, rsn) over the series' rows, which fixes where
+    its metric first appears in report order.
     """
     rows = _with_chunk(rows, chunk_unit)
     local = _chunk_local(rows, keys, measures, ())
-    summary = _chunk_summary(local, keys, measures, (), latest_cols)
+    summary = _chunk_summary(local, keys, measures, (), latest_cols, with_first_key)
     per_chunk = summary.select(
         *keys, CHUNK,
         F.struct(F.col("_tail"), F.col("_n").alias("_n"),
                  *[F.col(f"_bd_{m}").alias(f"_bd_{m}") for m in measures]).alias("_last"),
-        *[F.col(f"_ct_{m}") for m in measures])
-    series = per_chunk.groupBy(*keys).agg(
-        F.max_by(F.col("_last"), F.col(CHUNK)).alias("_last"),
-        *[F.sum(f"_ct_{m}").alias(f"cumulative_{m}") for m in measures])
+        *[F.col(f"_ct_{m}") for m in measures], *(["_fk"] if with_first_key else []))
+    aggs = [F.max_by(F.col("_last"), F.col(CHUNK)).alias("_last"),
+            *[F.sum(f"_ct_{m}").alias(f"cumulative_{m}") for m in measures]]
+    if with_first_key:
+        aggs.append(F.min("_fk").alias("first_key"))
+    series = per_chunk.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys]
     cols += [F.col(f"_last._tail.{c}").alias(c) for c in latest_cols if c not in measures]
     for m in measures:
@@ -146,6 +159,8 @@ def series_latest(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
         cols.append(F.when(F.col("_last._n") > 1, F.col(f"_last._tail._ld_{m}"))
                     .otherwise(F.col(f"_last._bd_{m}")).alias(f"delta_{m}"))
         cols.append(F.col(f"cumulative_{m}"))
+    if with_first_key:
+        cols.append(F.col("first_key"))
     return series.select(*cols)
 
 

@@ -19,19 +19,18 @@ from pyspark.sql import functions as F
 
 from gainboard.operators.ingest import FACT_BUILDERS
 from gainboard.operators.players import resolve_player_ids
-from gainboard.operators.reshape import report_order
 from gainboard.operators.roster import dedupe_roster, flatten_roster, register_new_players
 from gainboard.plans.common import reports_dir
 from gainboard.plans.reports import (BOSSING_REPORT, CLUES_REPORT, EVENT_SKILLS_REPORT, SKILLING_REPORT,
-                                     build_efficiency_report, build_stats_report, build_wide_report)
+                                     build_stats_report, build_wide_report, efficiency_from_latest,
+                                     family_latest, spec_latest)
+from gainboard.schemas import STORED_TABLES
 from gainboard.session import fresh_folder
 from gainboard.sources.documents import (distinct_documents, load_roster_documents,
                                          load_snapshot_documents, parse_snapshot_documents,
                                          split_failed_documents, stamped)
-from gainboard.sources.store import (BATCH, INGESTED, QUARANTINE, ROSTER_REJECTS, Store, publish_report,
-                                     read_report, stage_store)
+from gainboard.sources.store import INGESTED, QUARANTINE, ROSTER_REJECTS, Store, publish_report, read_report
 from gainboard.sources.tables import read_table, table_path
-from gainboard.schemas import FACT_TABLES, STORED_TABLES
 
 REPORT_NAMES = ("stats_report", "skilling_report", "bossing_report", "clues_report",
                 "event_skills_report", "efficiency_report")
@@ -42,11 +41,6 @@ def new_batch_id(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex[:16]}"
 
 
-def _others(store: Store, name: str, batch_id: str) -> DataFrame:
-    """The table as it was before batch ``batch_id`` (that batch excluded)."""
-    return store.read_batches(name).filter(F.col(BATCH) != F.lit(batch_id)).drop(BATCH)
-
-
 # ----------------------------------------------------------------------------
 # Tables
 
@@ -63,9 +57,8 @@ def table_summary(store: Store, names: Sequence[str] = tuple(STORED_TABLES)) ->
     return out
 
 
-def ensure_store_tables(spark: SparkSession, root: str) -> DataFrame:
+def ensure_store_tables(store: Store) -> DataFrame:
     """Create the missing stored tables; existing tables and rows stay as they are."""
-    store = Store(spark, root)
     store.ensure(STORED_TABLES)
     return table_summary(store)
 
@@ -86,17 +79,15 @@ def load_roster_batch(store: Store, roster_docs: DataFrame, batch_id: str,
     store.ensure(["players"])
     rejected = docs.filter(F.col("participations").isNull()).select("doc_id", "fetched_at", "competition_id")
     store.write_batch(ROSTER_REJECTS, rejected, batch_id)
-    before = _others(store, "players", batch_id)
-    new = register_new_players(dedupe_roster(flatten_roster(docs)), before)
+    new = register_new_players(dedupe_roster(flatten_roster(docs)), store.other_batches("players", batch_id))
     store.write_batch("players", new, batch_id)
-    return store.read_batches("players").filter(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+    return store.batch_rows("players", batch_id)
 
 
-def run_roster_load(spark: SparkSession, roster_path: str, root: str,
-                    competition_id: int | None = None, batch_id: str | None = None) -> DataFrame:
+def run_roster_load(store: Store, roster_path: str, competition_id: int | None = None,
+                    batch_id: str | None = None) -> DataFrame:
     """The roster job: returns the players table after the load."""
-    store = Store(spark, root)
-    docs = load_roster_documents(spark, roster_path)
+    docs = load_roster_documents(store.spark, roster_path)
     load_roster_batch(store, docs, batch_id or new_batch_id("roster"), competition_id)
     return store.read("players")
 
@@ -110,17 +101,16 @@ def ingest_batch(store: Store, snapshot_docs: DataFrame, batch_id: str) -> dict[
     Documents recorded by other batches are skipped.  Usable documents of
     stored names become fact rows; unusable ones go to the quarantine with
     their reason; documents of names not stored yet are left for a later run.
+    The parsed documents are persisted once and feed the four table writes.
     """
-    spark = store.spark
-    store.ensure([*STORED_TABLES, INGESTED, QUARANTINE])
-    seen = _others(store, INGESTED, batch_id).select("doc_id")
+    store.ensure(STORED_TABLES)
+    seen = store.other_batches(INGESTED, batch_id).select("doc_id")
     fresh = distinct_documents(snapshot_docs).join(seen, "doc_id", "left_anti")
-    parsed = parse_snapshot_documents(fresh)
-    valid, rejected = split_failed_documents(parsed)
-    players = store.read("players")
-    usable = stamped(resolve_player_ids(valid, players)).persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = rejected.select("doc_id", "rsn", "fetched_at", "reason", "payload")
+    parsed = parse_snapshot_documents(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        valid, rejected = split_failed_documents(parsed)
+        usable = stamped(resolve_player_ids(valid, store.read("players")))
+        rejected = rejected.select("doc_id", "rsn", "fetched_at", "reason", "payload")
         for name in INGEST_TARGETS:
             store.write_batch(name, FACT_BUILDERS[name](usable), batch_id)
         store.write_batch(QUARANTINE, rejected, batch_id)
@@ -128,89 +118,98 @@ def ingest_batch(store: Store, snapshot_docs: DataFrame, batch_id: str) -> dict[
                         .unionByName(rejected.select("doc_id", F.col("reason").alias("outcome"))))
         store.write_batch(INGESTED, ledger, batch_id)
     finally:
-        usable.unpersist()
-    counts = {}
-    for name in (*INGEST_TARGETS, QUARANTINE):
-        counts[name] = store.read_batches(name).filter(F.col(BATCH) == F.lit(batch_id)).count()
-    return counts
+        parsed.unpersist()
+    return {name: store.batch_rows(name, batch_id).count() for name in (*INGEST_TARGETS, QUARANTINE)}
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], key: str = "table_name") -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"{key} string, n_rows bigint")
 
 
-def run_ingest(spark: SparkSession, docs_path: str, root: str, batch_id: str | None = None) -> DataFrame:
+def run_ingest(store: Store, docs_path: str, batch_id: str | None = None) -> DataFrame:
     """The snapshot job: (table_name, n_rows) appended, quarantine included."""
-    store = Store(spark, root)
-    docs = load_snapshot_documents(spark, docs_path)
+    docs = load_snapshot_documents(store.spark, docs_path)
     counts = ingest_batch(store, docs, batch_id or new_batch_id("ingest"))
-    return counts_frame(spark, {("quarantine" if k == QUARANTINE else k): v for k, v in counts.items()})
+    return counts_frame(store.spark, counts)
 
 
 # ----------------------------------------------------------------------------
 # Reports
 
-def build_reports(store_dir: str, spark: SparkSession, rates: DataFrame,
-                  flat: bool = False) -> dict[str, DataFrame]:
-    """The six published reports over the stored history."""
-    t = {n: read_table(spark, store_dir, n) for n in STORED_TABLES}
+def build_reports(store: Store, rates: DataFrame,
+                  flat: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The six published reports over the stored history.
+
+    The latest row of every skill, boss and clue series is computed once, in
+    one pass, and shared by the four wide reports and the efficiency scores;
+    it is returned persisted so the caller can release it after writing.
+    """
+    t = {n: store.read(n) for n in STORED_TABLES}
     players = t["players"]
+    latest = family_latest(t, players).persist(StorageLevel.MEMORY_AND_DISK)
     out = {"stats_report": build_stats_report(t["stats"], players)}
     for spec in (SKILLING_REPORT, BOSSING_REPORT, CLUES_REPORT, EVENT_SKILLS_REPORT):
-        out[spec.name] = build_wide_report(t[spec.family.table], players, spec, flat=flat)
-    out["efficiency_report"] = build_efficiency_report(t, players, rates)
-    return out
+        out[spec.name] = build_wide_report(spec_latest(latest, spec), spec, flat=flat)
+    out["efficiency_report"] = efficiency_from_latest(latest, rates)
+    return out, latest
 
 
-def publish_reports(spark: SparkSession, store_dir: str, rates: DataFrame, out_dir: str) -> dict[str, int]:
+def publish_reports(store: Store, rates: DataFrame, out_dir: str) -> dict[str, int]:
     """Overwrite every report in ``out_dir``; returns data rows per report."""
     counts = {}
-    for name, report in build_reports(store_dir, spark, rates).items():
-        publish_report(report, out_dir, name)
-        counts[name] = read_report(spark, out_dir, name).count()
+    built, latest = build_reports(store, rates)
+    try:
+        for name, report in built.items():
+            publish_report(report, out_dir, name)
+            counts[name] = read_report(store.spark, out_dir, name).count()
+    finally:
+        latest.unpersist()
     return counts
 
 
-def export_report_files(spark: SparkSession, store_dir: str, rates: DataFrame, out_dir: str) -> DataFrame:
+def export_report_files(store: Store, rates: DataFrame, out_dir: str) -> DataFrame:
     """Write each report as delimited text with a header, replacing old output.
 
     Wide reports are written flat (``<field>_<metric>`` columns), the layout
     a spreadsheet user reads.  Returns (report_name, n_rows, n_columns) as
     read back from the files.
     """
+    spark = store.spark
     rows = []
-    for name, report in build_reports(store_dir, spark, rates, flat=True).items():
-        publish_report(report, out_dir, name, fmt="csv")
-        back = read_report(spark, out_dir, name, fmt="csv")
-        rows.append((name, back.count(), len(back.columns)))
+    built, latest = build_reports(store, rates, flat=True)
+    try:
+        for name, report in built.items():
+            publish_report(report, out_dir, name, fmt="csv")
+            back = read_report(spark, out_dir, name, fmt="csv")
+            rows.append((name, back.count(), len(back.columns)))
+    finally:
+        latest.unpersist()
     return spark.createDataFrame(rows, "report_name string, n_rows bigint, n_columns bigint")
 
 
-def run_refresh_all(spark: SparkSession, roster_path: str, docs_path: str, root: str,
-                    rates: DataFrame, out_dir: str) -> DataFrame:
+def run_refresh_all(store: Store, roster_path: str, docs_path: str, rates: DataFrame,
+                    out_dir: str) -> DataFrame:
     """Roster load, then snapshot ingest, then every report, on one session."""
-    run_roster_load(spark, roster_path, root)
-    run_ingest(spark, docs_path, root)
-    counts = publish_reports(spark, root, rates, out_dir)
-    return counts_frame(spark, counts, key="report_name")
+    run_roster_load(store, roster_path)
+    run_ingest(store, docs_path)
+    counts = publish_reports(store, rates, out_dir)
+    return counts_frame(store.spark, counts, key="report_name")
 
 
 # ----------------------------------------------------------------------------
-# Named jobs over a folder of tables (run against a staged copy).
+# Named jobs over a folder of tables.  Writes go to a fresh store layered
+# over the folder, which stays untouched.
 
-def _staged(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    root = fresh_folder(spark, purpose)
-    stage_store(spark, data_dir, root, list(STORED_TABLES))
-    return root
+def working_store(spark: SparkSession, data_dir: str, purpose: str = "store") -> Store:
+    return Store(spark, fresh_folder(spark, purpose), base=data_dir)
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensure_store_tables(spark, _staged(spark, data_dir, "store"))
+    return ensure_store_tables(working_store(spark, data_dir))
 
 
 def load_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _staged(spark, data_dir, "store")
-    return run_roster_load(spark, table_path(data_dir, "roster_docs"), root)
+    return run_roster_load(working_store(spark, data_dir), table_path(data_dir, "roster_docs"))
 
 
 def roster_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,16 +218,15 @@ def roster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _staged(spark, data_dir, "store")
-    return run_ingest(spark, table_path(data_dir, "snapshot_docs"), root)
+    return run_ingest(working_store(spark, data_dir), table_path(data_dir, "snapshot_docs"))
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _staged(spark, data_dir, "store")
-    return run_refresh_all(spark, table_path(data_dir, "roster_docs"), table_path(data_dir, "snapshot_docs"),
-                           root, read_table(spark, data_dir, "rates"), f"{root}/reports")
+    store = working_store(spark, data_dir)
+    return run_refresh_all(store, table_path(data_dir, "roster_docs"), table_path(data_dir, "snapshot_docs"),
+                           read_table(spark, data_dir, "rates"), f"{store.root}/reports")
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = reports_dir(spark, data_dir) + "/export"
-    return export_report_files(spark, data_dir, read_table(spark, data_dir, "rates"), out)
+    return export_report_files(Store(spark, data_dir), read_table(spark, data_dir, "rates"), out)

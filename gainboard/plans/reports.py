@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from gainboard.functions.labels import matches_any_ci
 from gainboard.functions.timefmt import utc_text
 from gainboard.operators.gains import all_family_rows, family_rows, series_gains
 from gainboard.operators.players import attach_players
-from gainboard.operators.reshape import (metric_order, ordered_metrics, report_order, wide_cells,
-                                         wide_columns)
+from gainboard.operators.reshape import (metric_order, metric_order_from_keys, ordered_metrics,
+                                         report_order, wide_cells, wide_columns)
 from gainboard.operators.scoring import (competition_rank, efficiency_terms as _terms, family_scores,
                                          score_of, side_by_side, with_rates)
 from gainboard.operators.series import series_latest
@@ -55,38 +56,51 @@ WIDE_REPORTS = (SKILLING_REPORT, BOSSING_REPORT, CLUES_REPORT, EVENT_SKILLS_REPO
 STATS_MEASURES = ("ehb", "ehp", "ehc")
 
 
-def report_rows(facts: DataFrame, players: DataFrame, spec: WideSpec,
-                skills: Sequence[str] | None = None) -> DataFrame:
-    """Joined history feeding a wide report (NULL metrics dropped)."""
-    metric = spec.family.metric
-    rows = facts.filter(F.col(metric).isNotNull())
-    only = skills if skills is not None else spec.only
-    if only is not None:
-        rows = rows.filter(matches_any_ci(metric, only))
-    return attach_players(rows, players)
+def family_latest(facts: dict[str, DataFrame], players: DataFrame,
+                  families: Sequence[Family] = FAMILIES) -> DataFrame:
+    """Latest row of every (rsn, family, metric) series, all families in one pass.
+
+    Columns: rsn, family, metric, team, created_date, then ``reading`` and
+    ``hours`` each with ``delta_`` and ``cumulative_``, and ``first_key``
+    (where the series' metric first appears in report order).  NULL metrics
+    are dropped; facts join their player first, so series are keyed by name.
+    """
+    long_rows = all_family_rows(facts, families).filter(F.col("metric").isNotNull())
+    joined = attach_players(long_rows, players)
+    return series_latest(joined, ["rsn", "family", "metric"], ["reading", "hours"],
+                         ["team", "created_date"], with_first_key=True)
 
 
-def latest_by_metric(joined: DataFrame, spec: WideSpec) -> DataFrame:
-    """Long form: one row per (rsn, metric) from the latest row of the series."""
-    metric = spec.family.metric
-    return series_latest(joined, ["rsn", metric], list(spec.measures), ["team", "created_date"])
+def spec_latest(latest: DataFrame, spec: WideSpec, skills: Sequence[str] | None = None) -> DataFrame:
+    """The long latest rows of one report, with the report's column names."""
+    fam = spec.family
+    rows = latest.filter(F.col("family") == F.lit(fam.name))
+    only = skills if skills is not None else spec.only
+    if only is not None:
+        rows = rows.filter(matches_any_ci("metric", only))
+    names = {"reading": fam.reading, "hours": fam.hours}
+    cols = [F.col("rsn"), F.col("team"), F.col("metric").alias(fam.metric), F.col("created_date"),
+            F.col("first_key")]
+    for source, target in names.items():
+        if target in spec.measures:
+            cols += [F.col(source).alias(target), F.col(f"delta_{source}").alias(f"delta_{target}"),
+                     F.col(f"cumulative_{source}").alias(f"cumulative_{target}")]
+    return rows.select(*cols)
 
 
-def build_wide_report(facts: DataFrame, players: DataFrame, spec: WideSpec,
-                      metrics: Sequence[str] | None = None,
-                      skills: Sequence[str] | None = None, flat: bool = False) -> DataFrame:
-    """A wide report from a fact table and the players.
+def build_wide_report(latest: DataFrame, spec: WideSpec, metrics: Sequence[str] | None = None,
+                      flat: bool = False) -> DataFrame:
+    """A wide report from the report's long latest rows (see ``spec_latest``).
 
     ``metrics`` fixes the cell order; by default it is discovered from the
-    data (first appearance in report order).
+    data (first appearance in report order), which runs one small job.
     """
     metric = spec.family.metric
-    joined = report_rows(facts, players, spec, skills)
     if metrics is None:
-        metrics = ordered_metrics(metric_order(joined, metric))
-    latest = latest_by_metric(joined, spec).withColumn("created_date", utc_text("created_date"))
+        metrics = ordered_metrics(metric_order_from_keys(latest, metric))
+    shown = latest.withColumn("created_date", utc_text("created_date"))
     build = wide_columns if flat else wide_cells
-    return report_order(build(latest, metric, spec.fields, metrics), ["rsn", "team"])
+    return report_order(build(shown, metric, spec.fields, metrics), ["rsn", "team"])
 
 
 def build_stats_report(stats: DataFrame, players: DataFrame) -> DataFrame:
@@ -100,12 +114,17 @@ def build_stats_report(stats: DataFrame, players: DataFrame) -> DataFrame:
 
 def build_series_gains(facts: DataFrame, players: DataFrame, spec: WideSpec) -> DataFrame:
     """Long form of a wide report: the latest row of every (rsn, metric) series."""
+    latest = spec_latest(family_latest({spec.family.table: facts}, players, [spec.family]), spec)
     metric = spec.family.metric
-    latest = latest_by_metric(report_rows(facts, players, spec), spec)
     cols = ["rsn", "team", metric, *[c for m in spec.measures for c in _triple(m)], "created_date"]
     return latest.select(*cols)
 
 
+def gains_from_latest(latest: DataFrame) -> DataFrame:
+    """(rsn, team, family, metric, gain) from the long latest rows."""
+    return latest.select("rsn", "team", "family", "metric", F.col("cumulative_reading").alias("gain"))
+
+
 def build_scores(facts: dict[str, DataFrame], players: DataFrame, rates: DataFrame,
                  families: Sequence[Family] = FAMILIES, exclusions=None) -> DataFrame:
     """(rsn, team, family, score) for the given families in one pass."""
@@ -113,9 +132,14 @@ def build_scores(facts: dict[str, DataFrame], players: DataFrame, rates: DataFra
     return family_scores(gains, rates, exclusions)
 
 
+def efficiency_from_latest(latest: DataFrame, rates: DataFrame, exclusions=None) -> DataFrame:
+    """The three scores side by side, one row per (rsn, team)."""
+    scores = family_scores(gains_from_latest(latest), rates, exclusions)
+    return report_order(side_by_side(scores), ["team", "rsn"])
+
+
 def build_efficiency_report(facts: dict[str, DataFrame], players: DataFrame,
                             rates: DataFrame, exclusions=None) -> DataFrame:
-    """The three scores side by side, one row per (rsn, team)."""
     scores = build_scores(facts, players, rates, FAMILIES, exclusions)
     return report_order(side_by_side(scores), ["team", "rsn"])
 
@@ -125,8 +149,12 @@ def build_efficiency_report(facts: dict[str, DataFrame], players: DataFrame,
 
 def _wide(spark: SparkSession, data_dir: str, spec: WideSpec) -> DataFrame:
     t = tables(spark, data_dir, spec.family.table, "players")
-    report = build_wide_report(t[spec.family.table], t["players"], spec)
-    out = publish_and_read(spark, report, reports_dir(spark, data_dir), spec.name)
+    latest = family_latest({spec.family.table: t[spec.family.table]}, t["players"], [spec.family])
+    rows = spec_latest(latest, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = publish_and_read(spark, build_wide_report(rows, spec), reports_dir(spark, data_dir), spec.name)
+    finally:
+        rows.unpersist()
     return report_order(out, ["rsn", "team"])
 
 

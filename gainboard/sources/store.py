@@ -44,33 +44,65 @@ def _schema(name: str) -> T.StructType:
 
 
 class Store:
-    """Tables under one root folder."""
+    """Tables under one root folder, optionally layered over a base folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base`` set, readers see the base folder's tables (read-only,
+    e.g. the history so far) followed by every batch written under
+    ``root``; all writes go to ``root``.  Nothing is copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
-    def exists(self, name: str) -> bool:
+    def _found(self, path: str, name: str) -> bool:
         try:
-            self.spark.read.schema(_schema(name)).parquet(self.path(name))
+            self.spark.read.schema(_schema(name)).parquet(path)
         except AnalysisException:
             return False
         return True
 
-    def read(self, name: str) -> DataFrame:
-        """The table with its fixed columns only."""
-        if name in ALL_SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        schema = _schema(name)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+    def owns(self, name: str) -> bool:
+        """Whether the table has a folder of its own under ``root``."""
+        return self._found(self.path(name), name)
+
+    def in_base(self, name: str) -> bool:
+        return bool(self.base) and self._found(table_path(self.base, name), name)
+
+    def exists(self, name: str) -> bool:
+        return self.owns(name) or self.in_base(name)
 
     def read_batches(self, name: str) -> DataFrame:
-        """The table with the ``batch_id`` each row was written under."""
-        schema = T.StructType(_schema(name).fields + [T.StructField(BATCH, T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        """The table with the ``batch_id`` each row was written under.
+
+        Base rows carry the batch id ``base``; a table found nowhere reads
+        as empty.
+        """
+        schema = _schema(name)
+        with_batch = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType())])
+        parts = []
+        if self.in_base(name):
+            base = self.spark.read.schema(schema).parquet(table_path(self.base, name))
+            parts.append(base.select(*schema.fieldNames(), F.lit(BASE_BATCH).alias(BATCH)))
+        if self.owns(name):
+            own = self.spark.read.schema(with_batch).parquet(self.path(name))
+            # A plain file (no batch folders) counts as the base batch.
+            batch = F.coalesce(F.col(BATCH), F.lit(BASE_BATCH))
+            parts.append(own.select(*schema.fieldNames(), batch.alias(BATCH)))
+        if not parts:
+            return self.spark.createDataFrame([], with_batch)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read(self, name: str) -> DataFrame:
+        """The table with its fixed columns only."""
+        return self.read_batches(name).drop(BATCH)
 
     def write_batch(self, name: str, rows: DataFrame, batch_id: str) -> None:
         """Write ``rows`` as batch ``batch_id``, replacing that batch if present."""
@@ -94,9 +126,12 @@ class Store:
                 created.append(name)
         return created
 
-    def batch_ids(self, name: str) -> list[str]:
-        rows = self.read_batches(name).select(BATCH).distinct().collect()
-        return sorted(r[BATCH] for r in rows)
+    def batch_rows(self, name: str, batch_id: str) -> DataFrame:
+        return self.read_batches(name).filter(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+
+    def other_batches(self, name: str, batch_id: str) -> DataFrame:
+        """The table as it was apart from batch ``batch_id``."""
+        return self.read_batches(name).filter(F.col(BATCH) != F.lit(batch_id)).drop(BATCH)
 
 
 def stage_store(spark: SparkSession, source_dir: str, root: str,
@@ -104,7 +139,9 @@ def stage_store(spark: SparkSession, source_dir: str, root: str,
     """A writable store seeded with copies of the tables of ``source_dir``.
 
     Tables absent from the source are left absent (``Store.ensure`` creates
-    them).  Each copy is one parallel Spark write into the base batch.
+    them).  Each copy is one parallel Spark write into the base batch.  A
+    store layered over the source (``Store(spark, root, base=source_dir)``)
+    gives the same view without copying.
     """
     store = Store(spark, root)
     source = Store(spark, source_dir)
