@@ -77,7 +77,10 @@ def load_roster_batch(store: Store, roster_docs: DataFrame, batch_id: str,
     if competition_id is not None:
         docs = docs.filter(F.col("competition_id") == F.lit(competition_id))
     store.ensure(["players"])
-    rejected = docs.filter(F.col("participations").isNull()).select("doc_id", "fetched_at", "competition_id")
+    known = store.other_batches(ROSTER_REJECTS, batch_id).select("doc_id")
+    rejected = (docs.filter(F.col("participations").isNull())
+                    .select("doc_id", "fetched_at", "competition_id")
+                    .join(known, "doc_id", "left_anti"))
     store.write_batch(ROSTER_REJECTS, rejected, batch_id)
     new = register_new_players(dedupe_roster(flatten_roster(docs)), store.other_batches("players", batch_id))
     store.write_batch("players", new, batch_id)
