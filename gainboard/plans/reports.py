@@ -263,3 +263,25 @@ def metric_order_all(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("family", "metric", "position")
+
+
+def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team leaderboard: summed efficiency scores per team.
+
+    Per team (exact text, NULL team a group of its own): players with any
+    scored family, the sums of ehb, ehp and ehc over players whose score is
+    known, how many (player, family) scores are NULL for want of a rate, the
+    total hours and the team's rank on that total.
+    """
+    t = _all(spark, data_dir)
+    scores = build_scores(t, t["players"], t["rates"])
+    fam = {f.name: f.score for f in FAMILIES}
+    per_team = scores.groupBy("team").agg(
+        F.countDistinct("rsn").alias("n_players"),
+        *[F.sum(F.when(F.col("family") == F.lit(name), F.col("score"))).alias(score)
+          for name, score in fam.items()],
+        F.count_if(F.col("score").isNull()).alias("n_unscored"))
+    total = sum((F.coalesce(F.col(s), F.lit(0.0)) for s in fam.values()), F.lit(0.0))
+    per_team = per_team.withColumn("total_hours", total).withColumn("_all", F.lit("teams"))
+    ranked = competition_rank(per_team, group="_all", value="total_hours")
+    return ranked.select("team", "n_players", "ehp", "ehb", "ehc", "n_unscored", "total_hours", "rank")

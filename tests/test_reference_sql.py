@@ -59,6 +59,7 @@ QUERIES = {
     "roster_team_conflicts": roster.roster_team_conflicts,
     "case_variant_names": roster.case_variant_names,
     "redelivered_documents": documents.redelivered_documents,
+    "team_standings": reports.team_standings,
 }
 
 
