@@ -41,6 +41,11 @@ def utc_text(col: Column | str) -> Column:
     return F.when(secs.isNotNull(), text)
 
 
+def parse_timestamp(col: Column | str) -> Column:
+    """ISO-8601 text (zone suffix honoured) to a timestamp; NULL when unparsable."""
+    return _c(col).try_cast("timestamp")
+
+
 def ingest_stamp(col: Column | str) -> Column:
     """Store time of a landed document: its fetch time cut to whole seconds."""
     return F.date_trunc("second", _c(col))

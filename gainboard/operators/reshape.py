@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gainboard.functions.labels import matches_any_ci
+
 # Wide reports are laid out from the metric list on the driver, like a pivot;
 # this bounds the number of metrics (columns) one report may hold.
 MAX_REPORT_METRICS = 10_000
@@ -51,8 +53,8 @@ def ordered_metrics(order: DataFrame) -> list[str]:
     return [r["metric"] for r in rows]
 
 
-def wide_cells(latest: DataFrame, metric: str, fields: Sequence[str], metrics: Sequence[str],
-               row_keys: Sequence[str] = ("rsn", "team")) -> DataFrame:
+def pivot_metrics(latest: DataFrame, metric: str, fields: Sequence[str], metrics: Sequence[str],
+                  row_keys: Sequence[str] = ("rsn", "team")) -> DataFrame:
     """One row per player with ``cells``: one struct per metric, in order.
 
     ``latest`` holds one row per (player, metric).  Each player's entries are
@@ -69,20 +71,31 @@ def wide_cells(latest: DataFrame, metric: str, fields: Sequence[str], metrics: S
     return grouped.select(*row_keys, cells.alias("cells"))
 
 
-def wide_columns(latest: DataFrame, metric: str, fields: Sequence[str], metrics: Sequence[str],
-                 row_keys: Sequence[str] = ("rsn", "team")) -> DataFrame:
+def select_report_columns(latest: DataFrame, metric: str, fields: Sequence[str],
+                          metrics: Sequence[str], row_keys: Sequence[str] = ("rsn", "team")) -> DataFrame:
     """The flat layout of a wide report: ``<field>_<metric>`` columns.
 
     Used for delimited-text exports, which cannot hold nested cells.
     """
-    cells = wide_cells(latest, metric, fields, metrics, row_keys)
+    cells = pivot_metrics(latest, metric, fields, metrics, row_keys)
     cols = [F.col(k) for k in row_keys]
     for i, m in enumerate(metrics):
         for f in fields:
-            cols.append(F.col("cells")[i][f].alias(f"{f}_{m}".strip()))
+            cols.append(F.col("cells")[i][f].alias(pivot_column_name(f, m)))
     return cells.select(*cols)
 
 
-def report_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def order_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort a report for output: each key ascending, NULLs last."""
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def pivot_column_name(measure: str, metric: str) -> str:
+    """Flat column name of one report cell: ``<measure>_<metric>``, trimmed."""
+    return f"{measure}_{metric}".strip()
+
+
+def filter_metrics(rows: DataFrame, metric: str, names: Sequence[str]) -> DataFrame:
+    """Rows whose metric equals one of ``names`` ignoring case (stored spelling kept)."""
+    return rows.filter(matches_any_ci(metric, names))
+

@@ -39,7 +39,7 @@ def dedupe_roster(flat: DataFrame) -> DataFrame:
     return picked.select("rsn", "f.team", "f.build", "f.doc_id", "f.pos", "f.fetched_at")
 
 
-def assign_ids(new: DataFrame, base_id: int) -> DataFrame:
+def assign_player_ids(new: DataFrame, base_id: int) -> DataFrame:
     """Number rows ``base + 1, base + 2, ...`` in (doc_id, pos) order.
 
     Two-level numbering instead of one global sort: rows are counted per
@@ -63,7 +63,7 @@ def max_player_id(players: DataFrame) -> int:
 def register_new_players(deduped: DataFrame, players: DataFrame) -> DataFrame:
     """Rows to append to players: names not stored yet, with new ids."""
     new = deduped.join(players.select("rsn"), "rsn", "left_anti")
-    numbered = assign_ids(new, max_player_id(players))
+    numbered = assign_player_ids(new, max_player_id(players))
     stamp = ingest_stamp("fetched_at")
     return numbered.select("id", "rsn", "team", "build", stamp.alias("created_date"),
                            stamp.alias("modified_date"))

@@ -35,9 +35,9 @@ def excluded_flag(families: Sequence[Family] = FAMILIES,
     return expr
 
 
-def with_rates(gains: DataFrame, rates: DataFrame,
-               families: Sequence[Family] = FAMILIES,
-               exclusions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def attach_rates(gains: DataFrame, rates: DataFrame,
+                 families: Sequence[Family] = FAMILIES,
+                 exclusions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Gains with ``excluded``, ``rate`` and ``hours`` (NULL without a usable rate)."""
     known = usable_rates(rates).withColumn("rate_known", F.lit(True))
     joined = (gains.join(known, ["family", "metric"], "left")
@@ -50,15 +50,15 @@ def with_rates(gains: DataFrame, rates: DataFrame,
 def efficiency_terms(gains: DataFrame, rates: DataFrame,
                      exclusions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Each counted series with its gain, rate and the hours it is worth."""
-    rated = with_rates(gains, rates, FAMILIES, exclusions)
+    rated = attach_rates(gains, rates, FAMILIES, exclusions)
     return rated.filter(~F.col("excluded")).select(
         "rsn", "team", "family", "metric", F.col("gain").cast("bigint").alias("gain"), "rate", "hours")
 
 
-def family_scores(gains: DataFrame, rates: DataFrame,
-                  exclusions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def rate_weighted_sum(gains: DataFrame, rates: DataFrame,
+                      exclusions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """(rsn, team, family, score) for every player with rows in the family."""
-    rated = with_rates(gains, rates, FAMILIES, exclusions)
+    rated = attach_rates(gains, rates, FAMILIES, exclusions)
     counted = ~F.col("excluded")
     n_counted = F.count(F.when(counted, F.lit(1)))
     n_unrated = F.count(F.when(counted & F.col("hours").isNull(), F.lit(1)))

@@ -16,14 +16,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.functions.labels import matches_any_ci
 from gainboard.functions.timefmt import utc_text
 from gainboard.operators.gains import all_family_rows, family_rows, series_gains
 from gainboard.operators.players import attach_players
-from gainboard.operators.reshape import (metric_order, metric_order_from_keys, ordered_metrics,
-                                         report_order, wide_cells, wide_columns)
-from gainboard.operators.scoring import (competition_rank, efficiency_terms as _terms, family_scores,
-                                         score_of, side_by_side, with_rates)
+from gainboard.operators.reshape import (filter_metrics, metric_order, metric_order_from_keys, ordered_metrics,
+                                         order_report, pivot_metrics, select_report_columns)
+from gainboard.operators.scoring import (competition_rank, efficiency_terms as _terms, rate_weighted_sum,
+                                         score_of, side_by_side, attach_rates)
 from gainboard.operators.series import series_latest
 from gainboard.plans.common import publish_and_read, reports_dir, tables
 from gainboard.schemas import BOSS, CLUE, EVENT_SKILLS, FAMILIES, SKILL, Family
@@ -77,7 +76,7 @@ def spec_latest(latest: DataFrame, spec: WideSpec, skills: Sequence[str] | None
     rows = latest.filter(F.col("family") == F.lit(fam.name))
     only = skills if skills is not None else spec.only
     if only is not None:
-        rows = rows.filter(matches_any_ci("metric", only))
+        rows = filter_metrics(rows, "metric", only)
     names = {"reading": fam.reading, "hours": fam.hours}
     cols = [F.col("rsn"), F.col("team"), F.col("metric").alias(fam.metric), F.col("created_date"),
             F.col("first_key")]
@@ -99,8 +98,8 @@ def build_wide_report(latest: DataFrame, spec: WideSpec, metrics: Sequence[str]
     if metrics is None:
         metrics = ordered_metrics(metric_order_from_keys(latest, metric))
     shown = latest.withColumn("created_date", utc_text("created_date"))
-    build = wide_columns if flat else wide_cells
-    return report_order(build(shown, metric, spec.fields, metrics), ["rsn", "team"])
+    build = select_report_columns if flat else pivot_metrics
+    return order_report(build(shown, metric, spec.fields, metrics), ["rsn", "team"])
 
 
 def build_stats_report(stats: DataFrame, players: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def build_stats_report(stats: DataFrame, players: DataFrame) -> DataFrame:
     latest = series_latest(joined, ["rsn"], list(STATS_MEASURES), ["team", "created_date"])
     cols = ["rsn", "team", *[c for m in STATS_MEASURES for c in _triple(m)]]
     out = latest.select(*cols, utc_text("created_date").alias("created_date"))
-    return report_order(out, ["team", "rsn"])
+    return order_report(out, ["team", "rsn"])
 
 
 def build_series_gains(facts: DataFrame, players: DataFrame, spec: WideSpec) -> DataFrame:
@@ -129,19 +128,19 @@ def build_scores(facts: dict[str, DataFrame], players: DataFrame, rates: DataFra
                  families: Sequence[Family] = FAMILIES, exclusions=None) -> DataFrame:
     """(rsn, team, family, score) for the given families in one pass."""
     gains = series_gains(all_family_rows(facts, families), players)
-    return family_scores(gains, rates, exclusions)
+    return rate_weighted_sum(gains, rates, exclusions)
 
 
 def efficiency_from_latest(latest: DataFrame, rates: DataFrame, exclusions=None) -> DataFrame:
     """The three scores side by side, one row per (rsn, team)."""
-    scores = family_scores(gains_from_latest(latest), rates, exclusions)
-    return report_order(side_by_side(scores), ["team", "rsn"])
+    scores = rate_weighted_sum(gains_from_latest(latest), rates, exclusions)
+    return order_report(side_by_side(scores), ["team", "rsn"])
 
 
 def build_efficiency_report(facts: dict[str, DataFrame], players: DataFrame,
                             rates: DataFrame, exclusions=None) -> DataFrame:
     scores = build_scores(facts, players, rates, FAMILIES, exclusions)
-    return report_order(side_by_side(scores), ["team", "rsn"])
+    return order_report(side_by_side(scores), ["team", "rsn"])
 
 
 # ----------------------------------------------------------------------------
@@ -155,7 +154,7 @@ def _wide(spark: SparkSession, data_dir: str, spec: WideSpec) -> DataFrame:
         out = publish_and_read(spark, build_wide_report(rows, spec), reports_dir(spark, data_dir), spec.name)
     finally:
         rows.unpersist()
-    return report_order(out, ["rsn", "team"])
+    return order_report(out, ["rsn", "team"])
 
 
 def skilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +177,7 @@ def basic_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir, "stats", "players")
     report = build_stats_report(t["stats"], t["players"])
     out = publish_and_read(spark, report, reports_dir(spark, data_dir), "stats_report")
-    return report_order(out, ["team", "rsn"])
+    return order_report(out, ["team", "rsn"])
 
 
 def _series(spark: SparkSession, data_dir: str, spec: WideSpec) -> DataFrame:
@@ -224,7 +223,7 @@ def efficiency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _all(spark, data_dir)
     report = build_efficiency_report(t, t["players"], t["rates"])
     out = publish_and_read(spark, report, reports_dir(spark, data_dir), "efficiency_report")
-    return report_order(out, ["team", "rsn"])
+    return order_report(out, ["team", "rsn"])
 
 
 def efficiency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +242,7 @@ def unrated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored metrics without a usable rate, and how many players they affect."""
     t = _all(spark, data_dir)
     gains = series_gains(all_family_rows(t), t["players"])
-    rated = with_rates(gains, t["rates"]).filter(~F.col("excluded"))
+    rated = attach_rates(gains, t["rates"]).filter(~F.col("excluded"))
     problem = (F.when(~F.col("rate_known"), F.lit("missing"))
                 .when(F.col("rate").isNull(), F.lit("null"))
                 .when(F.col("rate") == 0, F.lit("zero")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.functions.timefmt import ingest_stamp
+from gainboard.functions.timefmt import ingest_stamp, parse_timestamp
 from gainboard.schemas import CORRUPT_FIELD, ROSTER_DOCS, SNAPSHOT_DOCS, SNAPSHOT_PAYLOAD
 from gainboard.sources.tables import table_path
 
@@ -64,7 +64,7 @@ def parse_snapshot_documents(docs: DataFrame) -> DataFrame:
     bad_syntax = F.when(flagged, F.expr("try_parse_json(payload) IS NULL")).otherwise(F.lit(False))
     valid_json = F.col("payload").isNotNull() & ~bad_syntax
     df = df.withColumn("doc", F.when(valid_json, F.col("_parsed")))
-    created_at = F.col("doc.latest_snapshot.created_at").try_cast("timestamp")
+    created_at = parse_timestamp(F.col("doc.latest_snapshot.created_at"))
     df = df.withColumn("created_at", created_at)
     reason = (F.when(F.col("payload").isNull(), F.lit(NULL_PAYLOAD))
               .when(F.col("doc").isNull(), F.lit(MALFORMED))

@@ -172,3 +172,4 @@ def read_report(spark: SparkSession, out_dir: str, name: str, fmt: str = "parque
     if fmt == "csv":
         return reader.option("header", "true").csv(path)
     return reader.format(fmt).load(path)
+

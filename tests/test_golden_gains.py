@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gainboard.operators.reshape import metric_order, metric_order_from_keys, ordered_metrics
 from gainboard.operators.players import attach_players
-from gainboard.operators.scoring import family_scores
+from gainboard.operators.scoring import rate_weighted_sum
 from gainboard.plans.reports import (BOSSING_REPORT, build_wide_report, family_latest, gains_from_latest,
                                      spec_latest)
 from tests import builders as b
@@ -59,7 +59,7 @@ def test_wide_report_layout(spark):
 def _scores(spark, rates):
     players, bossing = _golden(spark)
     latest = family_latest({"bossing": bossing}, players, [BOSSING_REPORT.family])
-    scores = family_scores(gains_from_latest(latest), b.rates(spark, rates))
+    scores = rate_weighted_sum(gains_from_latest(latest), b.rates(spark, rates))
     return {r["rsn"]: r["score"] for r in scores.collect()}
 
 
@@ -77,7 +77,7 @@ def test_only_excluded_metrics_score_zero(spark):
     players = b.players(spark, [(1, "Ash", "Red")])
     bossing = b.bossing(spark, [(1, 1, "Wintertodt", 5, b.day(1)), (2, 1, "Wintertodt", 9, b.day(2))])
     latest = family_latest({"bossing": bossing}, players, [BOSSING_REPORT.family])
-    scores = family_scores(gains_from_latest(latest), b.rates(spark, b.GOLDEN_RATES)).collect()
+    scores = rate_weighted_sum(gains_from_latest(latest), b.rates(spark, b.GOLDEN_RATES)).collect()
     assert [(r["rsn"], r["score"]) for r in scores] == [("Ash", 0.0)]
 
 
