@@ -40,25 +40,35 @@ def _with_chunk(rows: DataFrame, chunk_unit: str) -> DataFrame:
     return rows.withColumn(CHUNK, chunk)
 
 
-def _row_order_struct() -> Column:
-    # Inside one chunk the store time is either always set or always NULL,
-    # so plain struct ordering equals the NULL-last series order there.
-    return F.struct(F.col("created_date"), F.col("id"))
-
-
 def _chunk_local(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                 carry: Sequence[str]) -> DataFrame:
-    """Per-row deltas and running sums inside each chunk."""
+                 carry: Sequence[str], head_cols: Sequence[str] = (),
+                 with_first_key: bool = False) -> DataFrame:
+    """Per-row deltas and running sums inside each chunk.
+
+    Also marks the last row of each chunk and carries, on every row, the
+    running values the chunk summary needs at that last row: the row count,
+    the chunk's first values of ``head_cols`` and (optionally) the smallest
+    report-order key so far.  All frames are running frames over the one
+    sort the window already does, so no row is buffered or sorted again.
+    """
     w = Window.partitionBy(*keys, CHUNK).orderBy(F.col("created_date").asc_nulls_last(), F.col("id"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tracked = list(dict.fromkeys([*measures, *carry]))
-    first = F.lag("id").over(w).isNull()
-    out = rows.select("*", first.alias("_first"), *[F.lag(c).over(w).alias(f"_prev_{c}") for c in tracked])
+    position = F.row_number().over(w)
+    out = rows.select("*", position.alias("_pos"),
+                      F.lead(F.lit(True)).over(w).isNull().alias("_last_in_chunk"),
+                      *[F.lag(c).over(w).alias(f"_prev_{c}") for c in tracked])
+    out = out.withColumn("_first", F.col("_pos") == 1)
     local_delta = {m: F.when(F.col("_first"), F.lit(0))
                        .otherwise(F.coalesce(F.col(m) - F.col(f"_prev_{m}"), F.lit(0))) for m in measures}
     out = out.select("*", *[d.alias(f"_ld_{m}") for m, d in local_delta.items()])
-    if measures:
-        out = out.select("*", *[F.sum(f"_ld_{m}").over(running).alias(f"_lc_{m}") for m in measures])
+    extra = [F.sum(f"_ld_{m}").over(running).alias(f"_lc_{m}") for m in measures]
+    if head_cols:
+        extra.append(F.struct(*[F.first(c).over(running).alias(c) for c in head_cols]).alias("_head"))
+    if with_first_key:
+        extra.append(F.min(first_key()).over(running).alias("_fk"))
+    if extra:
+        out = out.select("*", *extra)
     return out
 
 
@@ -69,20 +79,20 @@ def first_key() -> Column:
 
 def _chunk_summary(local: DataFrame, keys: Sequence[str], measures: Sequence[str],
                    carry: Sequence[str], latest_cols: Sequence[str], with_first_key: bool) -> DataFrame:
-    """One row per chunk, with the boundary delta and the gain of earlier chunks."""
-    order = _row_order_struct()
+    """One row per chunk, with the boundary delta and the gain of earlier chunks.
+
+    The summary is the chunk's last row (see ``_chunk_local``): its running
+    sums are the chunk sums, its position the row count.
+    """
     tracked = list(dict.fromkeys([*measures, *carry]))
     last_cols = list(dict.fromkeys([*tracked, *latest_cols]))
-    aggs = [
-        F.min_by(F.struct(*[F.col(c) for c in tracked]), order).alias("_head"),
-        F.max_by(F.struct(*[F.col(c) for c in last_cols],
-                          *[F.col(f"_ld_{m}").alias(f"_ld_{m}") for m in measures]), order).alias("_tail"),
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(f"_ld_{m}").alias(f"_ls_{m}") for m in measures],
-    ]
-    if with_first_key:
-        aggs.append(F.min(first_key()).alias("_fk"))
-    summary = local.groupBy(*keys, CHUNK).agg(*aggs)
+    summary = local.filter(F.col("_last_in_chunk")).select(
+        *keys, CHUNK, *(["_head"] if "_head" in local.columns else []),
+        F.struct(*[F.col(c) for c in last_cols],
+                 *[F.col(f"_ld_{m}").alias(f"_ld_{m}") for m in measures]).alias("_tail"),
+        F.col("_pos").alias("_n"),
+        *[F.col(f"_lc_{m}").alias(f"_ls_{m}") for m in measures],
+        *(["_fk"] if with_first_key else []))
     ws = Window.partitionBy(*keys).orderBy(CHUNK)
     summary = summary.select("*", F.lag("_tail").over(ws).alias("_prev_tail"))
     boundary = {m: F.when(F.col("_prev_tail").isNull(), F.lit(0))
@@ -106,7 +116,8 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     form their own series.
     """
     rows = _with_chunk(rows, chunk_unit)
-    local = _chunk_local(rows, keys, measures, carry)
+    tracked = list(dict.fromkeys([*measures, *carry]))
+    local = _chunk_local(rows, keys, measures, carry, head_cols=tracked)
     summary = _chunk_summary(local, keys, measures, carry, (), False).select(
         *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.col(CHUNK).alias("_schunk"),
         "_prev_tail", *[F.col(f"_bd_{m}") for m in measures], *[F.col(f"_off_{m}") for m in measures])
@@ -115,7 +126,6 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     cond = [F.col(k).eqNullSafe(F.col(f"_sk{i}")) for i, k in enumerate(keys)]
     cond.append(F.col(CHUNK) == F.col("_schunk"))
     joined = local.join(summary, cond, "inner")
-    tracked = list(dict.fromkeys([*measures, *carry]))
     out_cols = [F.col(c) for c in rows.columns if c != CHUNK]
     for m in measures:
         out_cols.append(F.when(F.col("_first"), F.col(f"_bd_{m}")).otherwise(F.col(f"_ld_{m}"))
@@ -140,25 +150,23 @@ def series_latest(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     its metric first appears in report order.
     """
     rows = _with_chunk(rows, chunk_unit)
-    local = _chunk_local(rows, keys, measures, ())
+    local = _chunk_local(rows, keys, measures, (), head_cols=measures, with_first_key=with_first_key)
     summary = _chunk_summary(local, keys, measures, (), latest_cols, with_first_key)
-    per_chunk = summary.select(
-        *keys, CHUNK,
-        F.struct(F.col("_tail"), F.col("_n").alias("_n"),
-                 *[F.col(f"_bd_{m}").alias(f"_bd_{m}") for m in measures]).alias("_last"),
-        *[F.col(f"_ct_{m}") for m in measures], *(["_fk"] if with_first_key else []))
-    aggs = [F.max_by(F.col("_last"), F.col(CHUNK)).alias("_last"),
-            *[F.sum(f"_ct_{m}").alias(f"cumulative_{m}") for m in measures]]
+    # The series' latest row sits in its last chunk; the gain of the whole
+    # series is the earlier chunks' gain plus the last chunk's own.
+    ws = Window.partitionBy(*keys).orderBy(CHUNK)
+    running = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = [F.lead(F.lit(True)).over(ws).isNull().alias("_last_chunk")]
     if with_first_key:
-        aggs.append(F.min("_fk").alias("first_key"))
-    series = per_chunk.groupBy(*keys).agg(*aggs)
+        marks.append(F.min("_fk").over(running).alias("first_key"))
+    series = summary.select("*", *marks).filter(F.col("_last_chunk"))
     cols = [F.col(k) for k in keys]
-    cols += [F.col(f"_last._tail.{c}").alias(c) for c in latest_cols if c not in measures]
+    cols += [F.col(f"_tail.{c}").alias(c) for c in latest_cols if c not in measures]
     for m in measures:
-        cols.append(F.col(f"_last._tail.{m}").alias(m))
-        cols.append(F.when(F.col("_last._n") > 1, F.col(f"_last._tail._ld_{m}"))
-                    .otherwise(F.col(f"_last._bd_{m}")).alias(f"delta_{m}"))
-        cols.append(F.col(f"cumulative_{m}"))
+        cols.append(F.col(f"_tail.{m}").alias(m))
+        cols.append(F.when(F.col("_n") > 1, F.col(f"_tail._ld_{m}"))
+                    .otherwise(F.col(f"_bd_{m}")).alias(f"delta_{m}"))
+        cols.append((F.col(f"_off_{m}") + F.col(f"_ct_{m}")).alias(f"cumulative_{m}"))
     if with_first_key:
         cols.append(F.col("first_key"))
     return series.select(*cols)
