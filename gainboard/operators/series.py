@@ -172,6 +172,29 @@ def series_latest(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     return series.select(*cols)
 
 
+def series_period_gains(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
+                        latest_cols: Sequence[str] = (), chunk_unit: str = "day") -> DataFrame:
+    """One row per series and period (UTC day by default) in which it has rows.
+
+    Returns ``keys``, ``period`` (the period's start; NULL for the rows
+    without a store time, which come after every period), ``opens`` (the
+    series starts in this period), ``gain_<m>`` (the change over the period,
+    counted from the last reading before it, so the gains of a series add up
+    to its cumulative gain) and ``latest_cols`` taken from the period's last
+    row.  Built from the chunk summary alone: rows are never joined back.
+    """
+    rows = _with_chunk(rows, chunk_unit)
+    local = _chunk_local(rows, keys, measures, (), head_cols=measures)
+    summary = _chunk_summary(local, keys, measures, (), latest_cols, False)
+    sentinel = F.lit(NULL_CHUNK_TEXT).cast("timestamp")
+    cols = [*[F.col(k) for k in keys],
+            F.when(F.col(CHUNK) != sentinel, F.col(CHUNK)).alias("period"),
+            F.col("_prev_tail").isNull().alias("opens"),
+            *[F.col(f"_ct_{m}").alias(f"gain_{m}") for m in measures],
+            *[F.col(f"_tail.{c}").alias(c) for c in latest_cols if c not in measures]]
+    return summary.select(*cols)
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The last row of each series (greatest store time, NULL last, then id).
 

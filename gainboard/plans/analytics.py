@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from gainboard.functions.timefmt import utc_day
 from gainboard.operators.gains import all_family_rows, series_gains
 from gainboard.operators.players import attach_players
-from gainboard.operators.series import latest_rows, series_steps
+from gainboard.operators.reshape import order_report
+from gainboard.operators.series import latest_rows, series_period_gains, series_steps
+from gainboard.operators.timeline import daily_account_totals, daily_family_hours, score_timeline
 from gainboard.operators.topk import top_k_per_group
 from gainboard.plans.common import tables
 
@@ -81,3 +83,18 @@ def approx_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     active = F.approx_count_distinct(F.when(F.col("gain") > 0, F.col("rsn")), DISTINCT_RSD)
     return _gains(spark, data_dir).groupBy("family", "metric").agg(active.alias("active_players"))
+
+
+def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and UTC day with stored rows: the efficiency scores (ehp,
+    ehb, ehc) and the account totals as they stood at the end of that day,
+    the series behind progress charts.  Series are keyed by name, as in the
+    reports; rows without a store time belong to no day.
+    """
+    t = _facts(spark, data_dir, "players", "stats", "rates")
+    joined = attach_players(all_family_rows(t).filter(F.col("metric").isNotNull()), t["players"])
+    periods = series_period_gains(joined, ["rsn", "family", "metric"], ["reading"],
+                                  ["team", "created_date", "id"])
+    hours = daily_family_hours(periods, t["rates"])
+    totals = daily_account_totals(attach_players(t["stats"], t["players"]))
+    return order_report(score_timeline(hours, totals), ["rsn", "day"])
