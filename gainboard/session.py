@@ -36,6 +36,22 @@ def build_session(master: str | None = None, app_name: str = "gainboard",
     return builder.getOrCreate()
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (executor disk) unless the session chose a store.
+
+    The boards keep one state entry per document id or per series with no
+    watermark, so state grows with the data; RocksDB holds it off the JVM
+    heap and checkpoints it incrementally.  A query restarted from an
+    existing checkpoint keeps the store it was started with.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job outputs.
 

@@ -17,7 +17,7 @@ from gainboard.functions.labels import metric_label
 from gainboard.functions.timefmt import utc_hour
 from gainboard.operators.ingest import ACTIVITIES, BOSSES, SKILLS
 from gainboard.schemas import SNAPSHOT_DOCS
-from gainboard.session import fresh_folder
+from gainboard.session import fresh_folder, prefer_disk_state
 from gainboard.sources.documents import parse_snapshot_documents
 from gainboard.sources.store import publish_report, read_report
 from gainboard.sources.tables import table_path
@@ -58,6 +58,7 @@ def _start_board(board: DataFrame, out_dir: str, name: str, checkpoint: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         publish_report(batch, out_dir, name)
 
+    prefer_disk_state(board.sparkSession)
     writer = (board.writeStream.outputMode("complete").foreachBatch(handle)
                    .option("checkpointLocation", checkpoint))
     if available_now:
