@@ -29,9 +29,10 @@ from gainboard.schemas import FAMILIES
 ACCOUNT_TOTALS = ("ehb", "ehp", "ehc")
 
 
-def _team_key(kind: str) -> F.Column:
-    """Orders rows of one day: the latest stored row names the day's team."""
-    return F.struct(F.col("created_date"), F.col("id"), F.lit(kind).alias("kind"), F.col("team"))
+def _team_key(kind: F.Column) -> F.Column:
+    """Orders rows of one day: the latest stored row names the day's team
+    (ties on store time and id go to the larger kind, then team)."""
+    return F.struct(F.col("created_date"), F.col("id"), kind.alias("kind"), F.col("team"))
 
 
 def daily_family_hours(period_gains: DataFrame, rates: DataFrame,
@@ -50,7 +51,7 @@ def daily_family_hours(period_gains: DataFrame, rates: DataFrame,
     return rated.groupBy("rsn", utc_day("period").alias("day"), "family").agg(
         F.sum(F.when(counted, F.col("hours"))).alias("hours"),
         F.count_if(counted & F.col("hours").isNull() & F.col("opens")).alias("unrated_new"),
-        F.max(_team_key("family")).alias("team_key"))
+        F.max(_team_key(F.col("family"))).alias("team_key"))
 
 
 def daily_account_totals(stats: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def daily_account_totals(stats: DataFrame) -> DataFrame:
     order = F.struct(F.col("created_date"), F.col("id"))
     return timed.groupBy("rsn", utc_day("created_date").alias("day")).agg(
         F.max_by(F.struct(*[F.col(c) for c in ACCOUNT_TOTALS]), order).alias("totals"),
-        F.max(_team_key("stats")).alias("team_key"))
+        F.max(_team_key(F.lit("stats"))).alias("team_key"))
 
 
 def score_timeline(family_hours: DataFrame, account_totals: DataFrame) -> DataFrame:
