@@ -27,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 # Sentinel chunk for rows without a store time: sorts after every real day,
@@ -40,6 +41,28 @@ def _with_chunk(rows: DataFrame, chunk_unit: str) -> DataFrame:
     return rows.withColumn(CHUNK, chunk)
 
 
+def _stand_in_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Non-NULL stand-ins for the series keys: each key's value (a typed
+    default when NULL) and a NULL flag.
+
+    A NULL key still forms a series of its own, yet windows and joins can
+    use plain equality on the stand-ins, so a join back to the rows keeps the
+    partitioning the rows' window already has instead of shuffling them again.
+    """
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        dtype = rows.schema[k].dataType
+        if isinstance(dtype, T.StringType):
+            value = F.coalesce(F.col(k), F.lit(""))
+        elif isinstance(dtype, T.NumericType):
+            value = F.coalesce(F.col(k), F.lit(0).cast(dtype))
+        else:
+            value = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        cols += [value.alias(f"_kv{i}"), F.col(k).isNull().alias(f"_kn{i}")]
+        names += [f"_kv{i}", f"_kn{i}"]
+    return rows.select("*", *cols), names
+
+
 def _chunk_local(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
                  carry: Sequence[str], head_cols: Sequence[str] = (),
                  with_first_key: bool = False) -> DataFrame:
@@ -115,18 +138,16 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     come back as ``previous_<c>`` (as do the measures themselves).  NULL keys
     form their own series.
     """
-    rows = _with_chunk(rows, chunk_unit)
+    out_cols = [F.col(c) for c in rows.columns]
+    rows, stand_in = _stand_in_keys(_with_chunk(rows, chunk_unit), keys)
     tracked = list(dict.fromkeys([*measures, *carry]))
-    local = _chunk_local(rows, keys, measures, carry, head_cols=tracked)
-    summary = _chunk_summary(local, keys, measures, carry, (), False).select(
-        *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)], F.col(CHUNK).alias("_schunk"),
-        "_prev_tail", *[F.col(f"_bd_{m}") for m in measures], *[F.col(f"_off_{m}") for m in measures])
-    # Summary keys are renamed so the join back is unambiguous; NULL keys
-    # form series of their own, hence the NULL-safe comparison.
-    cond = [F.col(k).eqNullSafe(F.col(f"_sk{i}")) for i, k in enumerate(keys)]
-    cond.append(F.col(CHUNK) == F.col("_schunk"))
-    joined = local.join(summary, cond, "inner")
-    out_cols = [F.col(c) for c in rows.columns if c != CHUNK]
+    local = _chunk_local(rows, stand_in, measures, carry, head_cols=tracked)
+    summary = _chunk_summary(local, stand_in, measures, carry, (), False).select(
+        *stand_in, CHUNK, "_prev_tail", *[F.col(f"_bd_{m}") for m in measures],
+        *[F.col(f"_off_{m}") for m in measures])
+    # Joined on exactly the keys the rows' window is partitioned by: only the
+    # per-chunk summary moves.
+    joined = local.join(summary, [*stand_in, CHUNK], "inner")
     for m in measures:
         out_cols.append(F.when(F.col("_first"), F.col(f"_bd_{m}")).otherwise(F.col(f"_ld_{m}"))
                         .alias(f"delta_{m}"))
