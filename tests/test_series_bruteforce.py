@@ -14,8 +14,9 @@ def _random_rows(seed: int, n: int = 400):
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        player = rng.choice([1, 2, 3])
-        boss = rng.choice(["Stone Giant", "Cave Wyrm"])
+        # NULL keys form series of their own, apart from 0 and the empty name.
+        player = rng.choice([1, 2, 3, 0, None])
+        boss = rng.choice(["Stone Giant", "Cave Wyrm", "", None])
         reading = None if rng.random() < 0.15 else rng.randint(-1, 60)
         when = None if rng.random() < 0.03 else b.day(rng.randint(1, 5), rng.choice([0, 6, 12, 18]))
         rows.append((rng.randint(1, 10**9) if rng.random() < 0.2 else 10_000 + i, player, boss, reading, when))
