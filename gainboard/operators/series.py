@@ -142,7 +142,10 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     rows, stand_in = _stand_in_keys(_with_chunk(rows, chunk_unit), keys)
     tracked = list(dict.fromkeys([*measures, *carry]))
     local = _chunk_local(rows, stand_in, measures, carry, head_cols=tracked)
-    summary = _chunk_summary(local, stand_in, measures, carry, (), False).select(
+    # The summary also carries the original keys: when the caller keeps only
+    # the columns the steps need, both branches of ``local`` then read the
+    # same columns and Spark runs the rows' shuffle once for both.
+    summary = _chunk_summary(local, stand_in, measures, carry, keys, False).select(
         *stand_in, CHUNK, "_prev_tail", *[F.col(f"_bd_{m}") for m in measures],
         *[F.col(f"_off_{m}") for m in measures])
     # Joined on exactly the keys the rows' window is partitioned by: only the
