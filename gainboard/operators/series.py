@@ -234,31 +234,34 @@ def later_min(rows: DataFrame, keys: Sequence[str], value: str = "id",
               chunk_unit: str = "day") -> DataFrame:
     """Each row with ``later_min_<value>``: the smallest value among rows of its
     series stored strictly later (NULL when none).  Rows without a store time
-    are never compared.
+    are never compared and are left out.
 
-    Works on one row per distinct store time, chunked by day like the other
-    series operators: a running minimum inside each chunk plus a suffix
-    minimum over the later chunks.
+    Chunked by day like the other series operators: inside a chunk a range
+    frame over the store time (latest first) gives the minimum over strictly
+    later rows; the chunk minima, one row per chunk, give the minimum over
+    later chunks with a small window, joined back on the chunk key the rows
+    are already partitioned by.
     """
     timed = rows.filter(F.col("created_date").isNotNull())
-    per_time = (timed.groupBy(*keys, "created_date").agg(F.min(value).alias("_m"))
-                     .withColumn(CHUNK, F.date_trunc(chunk_unit, "created_date")))
-    w = Window.partitionBy(*keys, CHUNK).orderBy(F.col("created_date").desc())
-    per_time = per_time.withColumn(
-        "_in_chunk", F.min("_m").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    chunks = per_time.groupBy(*keys, CHUNK).agg(F.min("_m").alias("_cm"))
-    wc = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc())
-    chunks = chunks.withColumn("_later_chunks", F.min("_cm").over(wc.rowsBetween(Window.unboundedPreceding, -1)))
-    chunks = chunks.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
-                           F.col(CHUNK).alias("_cchunk"), "_later_chunks")
-    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)]
-    per_time = per_time.join(chunks, cond + [F.col(CHUNK) == F.col("_cchunk")], "inner").select(
-        *[F.col(k).alias(f"_tk{i}") for i, k in enumerate(keys)], F.col("created_date").alias("_tcd"),
-        F.least("_in_chunk", "_later_chunks").alias(f"later_min_{value}"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_tk{i}")) for i, k in enumerate(keys)]
-    cond.append(F.col("created_date") == F.col("_tcd"))
-    out = timed.join(per_time, cond, "inner")
-    return out.select(*[F.col(c) for c in timed.columns], f"later_min_{value}")
+    # Rows carry their store time as micros only (turned back on output), so
+    # the rows and the chunk branch read the same columns and share a shuffle.
+    out_cols = [F.timestamp_micros("_t").alias(c) if c == "created_date" else F.col(c) for c in timed.columns]
+    chunked, stand_in = _stand_in_keys(_with_chunk(timed, chunk_unit), keys)
+    chunked = chunked.withColumn("_t", F.unix_micros("created_date")).drop("created_date")
+    in_chunk = Window.partitionBy(*stand_in, CHUNK).orderBy(F.col("_t").desc())
+    later_in_chunk = in_chunk.rangeBetween(Window.unboundedPreceding, -1)
+    whole_chunk = Window.partitionBy(*stand_in, CHUNK)
+    local = chunked.select("*", F.min(value).over(later_in_chunk).alias("_in_chunk"),
+                           F.min(value).over(whole_chunk).alias("_cm"),
+                           (F.row_number().over(in_chunk) == 1).alias("_chunk_row"))
+    # Partitioned by the original keys (a window groups NULL keys as one), so
+    # the chunk branch also reads them.
+    later_chunks = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    chunks = local.filter(F.col("_chunk_row")).select(
+        *stand_in, CHUNK, F.min("_cm").over(later_chunks).alias("_later_chunks"))
+    out = local.join(chunks, [*stand_in, CHUNK], "inner")
+    return out.select(*out_cols, F.least("_in_chunk", "_later_chunks").alias(f"later_min_{value}"))
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
