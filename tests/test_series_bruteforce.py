@@ -93,3 +93,26 @@ def test_input_order_and_partitions_change_nothing(spark):
     left = sorted(series_steps(a, keys, measures).collect())
     right = sorted(series_steps(shuffled, keys, measures).collect())
     assert left == right
+
+
+def test_steps_with_a_boolean_key(spark):
+    # Keys of other types fall back to text stand-ins; NULL stays a series apart from false.
+    rows = [(1, True, 5, b.day(1)), (2, None, 7, b.day(1)), (3, False, 2, b.day(1)),
+            (4, True, 9, b.day(2)), (5, None, 8, b.day(3)), (6, False, None, b.day(2)),
+            (7, False, 6, b.day(4)), (8, None, 11, None)]
+    df = spark.createDataFrame(rows, "id bigint, flag boolean, kills bigint, created_date timestamp")
+    got = {r["id"]: (r["delta_kills"], r["cumulative_kills"], r["previous_kills"])
+           for r in series_steps(df, ["flag"], ["kills"]).collect()}
+    series = {}
+    for r in rows:
+        series.setdefault(r[1], []).append(r)
+    want = {}
+    for rs in series.values():
+        rs.sort(key=lambda r: (r[3] is None, r[3] or b.day(1), r[0]))
+        total, prev = 0, None
+        for j, r in enumerate(rs):
+            delta = 0 if j == 0 or r[2] is None or prev is None else r[2] - prev
+            total += delta
+            want[r[0]] = (delta, total, prev if j else None)
+            prev = r[2]
+    assert got == want
