@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from gainboard.llm.storage import keep
@@ -53,3 +57,21 @@ def pair_blocks(members: DataFrame, key: str, item: str, size: int) -> DataFrame
     met = placed.withColumn("_met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return met.withColumns({"cell_a": F.least("block", "_met"), "cell_b": F.greatest("block", "_met")}).drop(
         "blocks", "_met")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Re-cut sorted batches so that no group of equal ``keys`` is split; with the end of each row's group."""
+    waiting = None
+    for batch in (*batches, None):
+        table = waiting if batch is None else pa.Table.from_batches([batch])
+        if batch is not None and waiting is not None:
+            table = pa.concat_tables([waiting, table])
+        if table is None or not len(table):
+            continue
+        columns = [table.column(k).to_numpy() for k in keys]
+        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        bounds = np.concatenate([[0], changes, [len(table)]])
+        whole = len(bounds) - (1 if batch is None else 2)
+        waiting = table.slice(bounds[whole])
+        if whole:
+            yield table.slice(0, bounds[whole]), np.repeat(bounds[1:whole + 1], np.diff(bounds[:whole + 1]))

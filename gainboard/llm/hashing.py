@@ -70,6 +70,18 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def prefix_sums(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Running sums of byte values by place, from which ``span_hashes`` takes its hashes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(fold_case)[data] * _powers(max(len(data), CHUNK_BYTES))[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes between starts and ends; equal bytes have equal hashes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _powers(max(len(sums) - 1, CHUNK_BYTES))[1][starts])
+
+
 def token_hashes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray,
                  fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the row of every token in a chunk, in text order.
@@ -88,8 +100,5 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray,
     ends = np.append(starts[1:], size)
     real = kinds[starts] > 0
     starts, ends = starts[real], ends[real]
-    powers, back = _powers(max(size, CHUNK_BYTES))
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * powers[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
+    hashes = span_hashes(prefix_sums(data, fold_case), starts, ends)
     return hashes, np.searchsorted(offsets, starts, "right") - 1

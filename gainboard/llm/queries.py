@@ -8,16 +8,38 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gainboard.llm import bpe, hosts, minhash, mixing, quality, secrets
+from gainboard.llm import bpe, hosts, minhash, mixing, pages, quality, quantised, repeats, secrets, vantage
 from gainboard.llm.storage import read_collection
 from gainboard.session import fresh_folder
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return pages.extract_main_text(read_collection(spark, data_dir, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled embeddings with a cosine of 0.98 or more."""
+    return quantised.near_duplicate_vectors(read_collection(spark, data_dir, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    vectors = read_collection(spark, data_dir, "embeddings")
+    return vantage.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return minhash.near_duplicates(read_collection(spark, data_dir, "documents"), words=4, similarity=0.8)
 
 
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats others, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_collection(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance weights of all documents, and which of them resampling keeps."""
     return quality.resample(read_collection(spark, data_dir, "documents"), read_collection(spark, data_dir, "labels"))[0]
