@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from gainboard.llm import hashing
-from gainboard.llm.components import connected_components, pair_blocks
+from gainboard.llm.components import connected_components, pair_blocks, whole_groups
 from gainboard.llm.storage import keep, ship_package
 
 # Two collections of HALVES half-keys, each of two MinHash values. Every pair of
@@ -20,8 +20,13 @@ HALVES = 8
 VALUES = 4 * HALVES
 _FACTORS = hashing.random_words(VALUES, 2) | np.uint64(1)
 _SHINGLE_FACTORS = hashing.random_words(64, 3) | np.uint64(1)
+# Members of larger buckets are first compared with a few of them only.
+SMALL_BUCKET = 8
 # Members of a bucket that are compared with each other in one piece.
 CELL = 4096
+CELL_KEY = ["key", "cell_a", "cell_b"]
+# Counters for how common shingles are.
+COUNTERS = 1 << 20
 
 
 def least_agreeing(similarity: float) -> int:
@@ -91,8 +96,8 @@ def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = hashing.mix(left[:, :, None] * np.uint64(3) + right[:, None, :]).reshape(len(batch), -1)
         keys = hashing.mix(keys + table).view(np.int64)
         yield pa.RecordBatch.from_arrays([
-            pa.array(keys.ravel()), batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(batch)), len(table)))),
-            pa.array(np.tile(table.astype(np.int32), len(batch)))], ["key", "doc_id", "table"])
+            pa.array(keys.ravel()), batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(batch)), len(table))))],
+            ["key", "doc_id"])
 
 
 def half_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,34 +106,17 @@ def half_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed[:, :HALVES], packed[:, HALVES:]
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Re-cut sorted batches so that no group of equal ``keys`` is split; with the end of each row's group."""
-    waiting = None
-    for batch in (*batches, None):
-        table = waiting if batch is None else pa.Table.from_batches([batch])
-        if batch is not None and waiting is not None:
-            table = pa.concat_tables([waiting, table])
-        if table is None or not len(table):
-            continue
-        columns = [table.column(k).to_numpy() for k in keys]
-        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        bounds = np.concatenate([[0], changes, [len(table)]])
-        whole = len(bounds) - (1 if batch is None else 2)
-        waiting = table.slice(bounds[whole])
-        if whole:
-            yield table.slice(0, bounds[whole]), np.repeat(bounds[1:whole + 1], np.diff(bounds[:whole + 1]))
-
-
-def _unlike_pairs(similarity: float):
-    """Candidate pairs within the cells of buckets that are not in one component yet."""
-    agreeing = least_agreeing(similarity)
+def _pairs_in_cells(promising: Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]):
+    """Promising pairs (``a``, ``b``) of different components within the cells of sorted rows.
 
+    ``promising`` gets the rows and returns a function that judges pairs of
+    row numbers.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, ends in _whole_groups(batches, ["key", "cell_a", "cell_b"]):
-            ids, known, sizes, block, table, a, b = (cells.column(c).to_numpy() for c in (
-                "doc_id", "component", "n_shingles", "block", "table", "cell_a", "cell_b"))
-            values = np.frombuffer(b"".join(cells.column("values").to_pylist()), np.uint32).reshape(-1, VALUES)
-            left, right = half_keys(values)
+        for cells, ends in whole_groups(batches, CELL_KEY):
+            judge = promising(cells)
+            ids, known, block, a, b = (cells.column(c).to_numpy() for c in (
+                "doc_id", "component", "block", "cell_a", "cell_b"))
             rows = np.arange(len(cells))
             found = [np.zeros((0, 2), np.int64)]
             # Compare every row with the one after it in its group, then the second after it, and so on.
@@ -136,24 +124,95 @@ def _unlike_pairs(similarity: float):
                 rows = rows[rows + ahead < ends[rows]]
                 i, j = rows, rows + ahead
                 near = (known[i] != known[j]) & ((a[i] == b[i]) | (block[i] != block[j]))
-                near &= np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j])
                 i, j = i[near], j[near]
-                alike = (values[i] == values[j]).sum(axis=1) >= agreeing
-                i, j = i[alike], j[alike]
-                # Each pair is taken from the first table that it shares.
-                first = (left[i] == left[j]).argmax(axis=1) * HALVES + (right[i] == right[j]).argmax(axis=1)
-                i, j = i[first == table[i]], j[first == table[i]]
-                found.append(np.stack([ids[i], ids[j]], axis=1))
-            pairs = np.concatenate(found)
+                good = judge(i, j)
+                found.append(np.stack([ids[i[good]], ids[j[good]]], axis=1))
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
     return run
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    pairs = keep(pairs, "minhash-pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def _by_sketch(similarity: float):
+    """Judge pairs by their sizes and the MinHash values in which they agree."""
+    def promising(cells: pa.Table):
+        values = np.frombuffer(b"".join(cells.column("values").to_pylist()), np.uint32).reshape(-1, VALUES)
+        sizes = cells.column("n_shingles").to_numpy()
+
+        def judge(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            return ((np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j]))
+                    & ((values[i] == values[j]).sum(axis=1) >= least_agreeing(similarity)))
+        return judge
+    return promising
+
+
+def _by_position(similarity: float):
+    """Judge pairs by how much their sets can share, given the place of a common shingle in each.
+
+    Both sets are in one order and share nothing before their first common
+    shingle, so they share at most what follows it in either.
+    """
+    def promising(cells: pa.Table):
+        sizes, place = cells.column("n_shingles").to_numpy(), cells.column("place").to_numpy()
+
+        def judge(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            most = np.minimum(sizes[i] - place[i], sizes[j] - place[j])
+            return most >= similarity / (1 + similarity) * (sizes[i] + sizes[j]) - 1e-6
+        return judge
+    return promising
+
 
+def _compared(members: DataFrame, promising) -> DataFrame:
+    """Promising pairs of different components (``component``) that share a ``key``."""
+    cells = pair_blocks(members, "key", "doc_id", CELL)
+    return cells.repartition(*CELL_KEY).sortWithinPartitions(*CELL_KEY).mapInArrow(
+        _pairs_in_cells(promising), "a long, b long")
+
+
+def _rare_first(members: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of every set: as many as make sure that similar sets have one in common.
+
+    ``members`` has ``doc_id``, ``component`` and ``members``; returns ``key``
+    (the shingle), ``doc_id``, ``component``, ``n_shingles`` and ``place``.
+    Shingles are counted in a table of fixed size, so rarity is approximate,
+    but the order is the same for all sets, which is all that it takes.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column("members").to_pylist()), np.uint64)
+            total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = members.select("members").mapInArrow(count, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"]] = counted["n"]
+    counts = members.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, places = [], []
+            for one in batch.column("members"):
+                hashes = np.frombuffer(one.as_buffer(), np.uint64)
+                order = np.lexsort((hashes, counts.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]))
+                length = len(hashes) - int(np.ceil(similarity * len(hashes) - 1e-6)) + 1
+                keys.append(hashes[order[:length]].view(np.int64))
+                places.append(np.arange(length))
+            if keys:
+                row = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
+                sizes = pa.array([len(one.as_buffer()) // 8 for one in batch.column("members")])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(keys)), batch.column("doc_id").take(row), batch.column("component").take(row),
+                    sizes.take(row), pa.array(np.concatenate(places))],
+                    ["key", "doc_id", "component", "n_shingles", "place"])
+
+    return members.select("doc_id", "component", "members").mapInArrow(
+        rarest, "key long, doc_id long, component long, n_shingles long, place long")
+
+
+def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (``members``, as packed hashes) of the documents in ``ids``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in hashing.text_chunks(batch.column("text")):
@@ -162,11 +221,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
                     batch.column("doc_id").slice(first, len(ends) - 1),
                     pa.array([members[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
                     ["doc_id", "members"])
+    return docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, members binary")
 
-    found = keep(docs.join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, members binary"), "minhash-sets")
-    both = pairs.join(found.withColumnsRenamed({"doc_id": "a", "members": "of_a"}), "a").join(
-        found.withColumnsRenamed({"doc_id": "b", "members": "of_b"}), "b")
 
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -176,6 +235,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, similarity: float)
                 good.append(shared >= similarity * (len(x) + len(y) - shared) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     return keep(both.mapInArrow(confirm, "a long, b long"), "minhash-links")
 
 
@@ -190,10 +250,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing. Ids are whole numbers; a row without one is kept and links with
     nothing. Repeated rows all get the same answer. Other columns are ignored.
 
-    Equal sets are one class from the start. Classes that share a table are
-    first compared with the smallest id in its bucket; after that only pairs
-    in different components are, so large groups of copies cost few pairs
-    and yet no link between groups is missed.
+    Equal sets are one class from the start. Classes in a small bucket are all
+    compared, those in a large one with a few centres. Where that leaves a
+    large bucket in several components, an exact search by rare shingles
+    finds the links between them. So large groups cost few pairs, and yet no
+    link between their members is missed.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -203,24 +264,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = keep(linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                                                   F.first("values").alias("values")), "minhash-classes")
 
-    tables = keep(classes.select("doc_id", "values").mapInArrow(_table_keys, "key long, doc_id long, table int"),
+    tables = keep(classes.select("doc_id", "values").mapInArrow(_table_keys, "key long, doc_id long"),
                   "minhash-tables")
-    shared = tables.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    buckets = keep(tables.join(shared.select("key", "low"), "key"), "minhash-buckets")
-    sizes = classes.select("doc_id", "n_shingles", "values")
-    stars = buckets.filter("doc_id != low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _verified(stars, docs, words, similarity)
+    shared = tables.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    buckets = keep(tables.join(shared, "key"), "minhash-buckets")
+    small, large = buckets.filter(F.col("n") <= SMALL_BUCKET), buckets.filter(F.col("n") > SMALL_BUCKET)
+    sketch = classes.select("doc_id", "n_shingles", "values")
+    alone = small.select("key", "doc_id", F.col("doc_id").alias("component")).join(sketch, "doc_id")
+    pairs = _compared(alone, _by_sketch(similarity))
+    # A bucket's centres come first in a few fixed orders of all documents, so buckets mostly share them.
+    orders = F.col("doc_id"), F.xxhash64("doc_id"), F.xxhash64("doc_id", F.lit(1))
+    centres = large.groupBy("key").agg(F.array(*[F.min_by("doc_id", order) for order in orders]).alias("centres"))
+    stars = large.join(centres, "key").select(F.explode("centres").alias("a"), F.col("doc_id").alias("b"))
+    pairs = keep(pairs.union(stars.filter("a != b")).distinct(), "minhash-pairs")
+    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    sets = keep(_shingle_sets(docs, needed, words).dropDuplicates(["doc_id"]), "minhash-sets")
+    links = _verified(pairs, sets, similarity)
 
     groups = connected_components(links)
-    member = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "table", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = member.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"),
-                                      F.count(F.lit(1)).alias("n")).filter("one < other and n > 2").select("key")
-    open_members = keep(member.join(mixed, "key").join(sizes, "doc_id"), "minhash-open")
-    cell = ["key", "cell_a", "cell_b"]
-    more = pair_blocks(open_members, "key", "doc_id", CELL).repartition(*cell).sortWithinPartitions(*cell).mapInArrow(
-        _unlike_pairs(similarity), "a long, b long")
-    links = links.union(_verified(more, docs, words, similarity))
+    members = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other")).filter(
+        "one < other").select("key")
+    mixed = members.join(mixed, "key").select("doc_id", "component").distinct()
+    rare = _rare_first(keep(mixed.join(sets, "doc_id"), "minhash-open"), similarity)
+    pairs = keep(_compared(rare, _by_position(similarity)).distinct(), "minhash-pairs")
+    links = links.union(_verified(pairs, sets, similarity))
 
     # Equal sets hang on the smallest id among them.
     equal = sketches.join(classes.select("set_id", F.col("doc_id").alias("first_id")), "set_id", "left")
