@@ -21,7 +21,7 @@ TITLES = ("Why the old bridge in the valley will stay where it is, for now", "Th
 
 def _text(start: int, paragraphs: int) -> str:
     """Paragraphs of different lengths, with the odd link, emphasis, list and quotation; or just one."""
-    if start % 3 == 2:
+    if start % 6 == 5:
         return f"<p>{SENTENCES[start]}</p>"
     parts = []
     for i in range(start, start + paragraphs):
@@ -39,7 +39,7 @@ FORM = "<form><p>Enter your address to get our letter.</p><label>Address</label>
 
 PAGES = tuple(page for n in range(6) for page in (
     f"<html><body><nav>{MENU}</nav><div class='ad'>{ADVERT}</div><article data-main><h1>{TITLES[n]}</h1>{_text(n, 6)}"
-    f"<section class='comments' data-rest><h3>Comments</h3>{COMMENT * (n % 3 + 1)}</section>"
+    f"<section class='comments' data-rest><h3>Comments</h3>{COMMENT}</section>"
     f"</article><footer>&copy; The Valley Post. {ADVERT}</footer></body></html>",
     f"<html><body><header><h1>The Valley Post</h1><p>News since 1902</p><nav>{MENU}</nav></header><main>"
     f"<article data-main><header><h1>{TITLES[n]}</h1></header><section>{_text(n, 5)}</section></article>"
