@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from gainboard.llm import hashing
 from gainboard.llm.components import connected_components, pair_blocks, whole_groups
-from gainboard.llm.storage import keep, ship_package
+from gainboard.llm.storage import keep, sent_if_few, ship_package
 
 # Two collections of HALVES half-keys, each of two MinHash values. Every pair of
 # a left and a right half-key is the key of one table: 64 tables of four values
@@ -221,7 +221,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                     batch.column("doc_id").slice(first, len(ends) - 1),
                     pa.array([members[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
                     ["doc_id", "members"])
-    return docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, members binary")
+    return docs.join(sent_if_few(ids), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, members binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -278,6 +278,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = large.join(centres, "key").select(F.explode("centres").alias("a"), F.col("doc_id").alias("b"))
     pairs = keep(pairs.union(stars.filter("a != b")).distinct(), "minhash-pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    needed = keep(needed, "minhash-needed")
     sets = keep(_shingle_sets(docs, needed, words).dropDuplicates(["doc_id"]), "minhash-sets")
     links = _verified(pairs, sets, similarity)
 

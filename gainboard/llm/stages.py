@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gainboard.llm import bpe, minhash, mixing, quality, secrets
-from gainboard.llm.storage import read_collection
+from gainboard.llm.storage import keep, read_collection, sent_if_few
 from gainboard.session import fresh_folder
 
 
@@ -19,7 +19,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows without an id stay; repeated rows of one id stay or go together.
     """
-    copies = minhash.near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_copy"))
+    copies = keep(minhash.near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_copy")), "copies")
+    copies = sent_if_few(copies)
     return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
 
 

@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 import gainboard
 from gainboard.session import fresh_folder
@@ -31,6 +31,14 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``ids``, a table of one id per row, to be sent to every task of a join if it has at most ``most`` rows.
+
+    The other side then stays where it is; beyond that both sides are shuffled.
+    """
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Spark hand this package to its Python workers, once per application.
 
