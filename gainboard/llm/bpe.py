@@ -8,7 +8,8 @@ import hashlib
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
@@ -85,10 +86,12 @@ def encode(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids",
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("array<int>")
-    def to_ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def to_ids(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(rank_file or default_rank_file())
-        return texts.map(lambda text: encode_text(encoding, text or ""))
+        ids = [np.array(encode_text(encoding, text.as_py() or ""), np.int32) for text in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
     return docs.withColumn(ids_col, to_ids(F.col(text_col)))
 
 
@@ -97,8 +100,8 @@ def decode(tokens: DataFrame, ids_col: str = "token_ids", bytes_col: str = "deco
     """``tokens`` with the raw bytes of each id array in ``bytes_col``; NULL ids give empty bytes."""
     ship_package(tokens.sparkSession)
 
-    @F.pandas_udf("binary")
-    def to_bytes(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def to_bytes(ids: pa.Array) -> pa.Array:
         encoding = load_encoding(rank_file or default_rank_file())
-        return ids.map(lambda row: b"" if row is None else encoding.decode_bytes(list(row)))
+        return pa.array([encoding.decode_bytes(row.as_py() or []) for row in ids], pa.binary())
     return tokens.withColumn(bytes_col, to_bytes(F.col(ids_col)))

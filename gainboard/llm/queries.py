@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gainboard.llm import bpe, hosts, minhash, mixing, pages, quality, quantised, repeats, secrets, vantage
@@ -70,9 +69,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the bytes they decode to."""
     docs = read_collection(spark, data_dir, "documents").select("doc_id", "text")
 
-    @F.pandas_udf("string")
-    def ids_sha256(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda row: hashlib.sha256(np.asarray(row, "<u4").tobytes()).hexdigest())
+    @F.arrow_udf("string")
+    def ids_sha256(ids: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() for row in ids])
 
     tokens = bpe.decode(bpe.encode(docs))
     return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
