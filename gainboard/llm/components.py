@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = keep(small.select("e.*").filter("a != b").distinct(), "components")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            # The smallest node of a component belongs to it as well.
+            return edges.union(edges.select("b", "b").distinct()).toDF("node", "component")
         state = now
 
 

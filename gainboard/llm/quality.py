@@ -98,12 +98,14 @@ def gumbel_key(doc_id: Column, weight: Column, seed: int = 0) -> Column:
 
 
 def kth_largest(keys: DataFrame, column: str, k: int, bins: int = 4096) -> float:
-    """The ``k``-th largest value of ``column``, counting repeats; minus infinity if there are fewer.
+    """The ``k``-th largest value of ``column``, counting repeats; minus infinity if there are fewer, infinity for none.
 
     Counts rows per equal bin between the bounds in play and narrows these to
     the bin with the wanted row, until it holds a single value.
     """
     value = F.col(column)
+    if k < 1:
+        return float("inf")
     low, high, n = keys.agg(F.min(value), F.max(value), F.count(value)).first()
     if n < k:
         return float("-inf")

@@ -42,7 +42,7 @@ BASE_RULES = (
 )
 # Kinds that need no keyword before them.
 EXTRA_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]*+PRIVATE KEY-----"),
+    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}+"),
 )
 RULES = BASE_RULES + EXTRA_RULES
@@ -158,10 +158,9 @@ def redact_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_co
     """
     update_ledger(docs, ledger, id_col, text_col, rules)
     found = ledger_findings(docs, ledger, rules).select(F.col("version").alias("_version"))
-    clean = F.col(text_col)
-    for rule in rules:
-        clean = _marked(clean, rule, mark)
     marked = docs.join(found, version_of(docs[text_col]) == found["_version"], "left")
-    return marked.select(*[
-        F.when(F.col("_version").isNotNull(), clean).otherwise(F.col(c)).alias(c) if c == text_col else docs[c]
-        for c in docs.columns])
+    # One step per rule: nested, each rule would repeat the work of those before it.
+    for rule in rules:
+        marked = marked.withColumn(text_col, F.when(
+            F.col("_version").isNotNull(), _marked(F.col(text_col), rule, mark)).otherwise(F.col(text_col)))
+    return marked.select(*docs.columns)
