@@ -37,3 +37,13 @@ def matches_any_ci(col: Column | str, names: Iterable[str]) -> Column:
     """True when ``col`` equals one of ``names`` ignoring case (no trimming)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(c).isin([n.lower() for n in names])
+
+
+def simple_lower(text: Column | str) -> Column:
+    """Lower case character by character, whatever stands around each.
+
+    Unlike ``lower``, a sigma at the end of a word becomes an ordinary one,
+    and a dotted capital I becomes a plain i.
+    """
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    return F.array_join(F.transform(characters, lambda c: F.when(c == "\u0130", "i").otherwise(F.lower(c))), "")

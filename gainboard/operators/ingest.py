@@ -8,7 +8,9 @@ go nowhere.
 
 Row ids are derived from the document id and the entry position, so ingest
 needs no global counter and no shuffle, and re-deriving a document gives the
-same ids: ``doc_id * 4096 + position`` (guardian rows add 2048).
+same ids: ``doc_id * 4096 + position`` (guardian rows add 2048).  Entries of very
+long metric maps and of documents with very large ids would not fit; their ids
+are negative and derived from a hash of document, table part and position.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from gainboard.functions.labels import metric_label
 
 ID_STRIDE = 4096
 GUARDIAN_OFFSET = 2048
+LARGEST_DOC_ID = 2**63 // ID_STRIDE - 1
 CLUE_WORD = "Clue"
 GUARDIAN_WORD = "Guardian"
 
@@ -37,11 +40,11 @@ def entries(docs: DataFrame, path: str, keep_null_metric: bool = False) -> DataF
     return out.withColumn("label", metric_label(F.col("e.metric")))
 
 
-def _row_id(offset: int = 0) -> Column:
-    guard = F.when(F.col("pos") >= F.lit(GUARDIAN_OFFSET),
-                   F.raise_error(F.lit("a metric map holds more entries than row ids allow")))
-    return F.coalesce(guard.cast("bigint"),
-                      F.col("doc_id") * F.lit(ID_STRIDE) + F.lit(offset) + F.col("pos"))
+def _row_id(offset: int = 0, pos: Column | None = None) -> Column:
+    pos = F.col("pos") if pos is None else pos
+    fits = (pos < GUARDIAN_OFFSET) & F.col("doc_id").between(0, LARGEST_DOC_ID)
+    hashed = -1 - F.pmod(F.xxhash64("doc_id", F.lit(offset), pos), F.lit(2**63 - 1))
+    return F.when(fits, F.col("doc_id") * F.lit(ID_STRIDE) + F.lit(offset) + pos).otherwise(hashed)
 
 
 def flatten_skills(docs: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def union_boss_sources(docs: DataFrame) -> DataFrame:
 def extract_player_totals(docs: DataFrame) -> DataFrame:
     """One stats row per document; the clue total is never supplied."""
     return docs.select(
-        (F.col("doc_id") * F.lit(ID_STRIDE)).alias("id"), *_ENVELOPE[:2],
+        _row_id(pos=F.lit(0)).alias("id"), *_ENVELOPE[:2],
         F.col("doc.player.ehb").alias("ehb"), F.col("doc.player.ehp").alias("ehp"),
         F.lit(None).cast("double").alias("ehc"), *_ENVELOPE[2:])
 

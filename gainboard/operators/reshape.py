@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.labels import matches_any_ci
 
-# Wide reports are laid out from the metric list on the driver, like a pivot;
-# this bounds the number of metrics (columns) one report may hold.
-MAX_REPORT_METRICS = 10_000
-
 
 def metric_first_rows(joined: DataFrame, metric: str) -> DataFrame:
     """Per metric, the sort key of its first row in report order.
@@ -46,11 +42,8 @@ def metric_order_from_keys(latest: DataFrame, metric: str) -> DataFrame:
 
 
 def ordered_metrics(order: DataFrame) -> list[str]:
-    """The metric list of a wide report, in column order."""
-    rows = order.orderBy("position").limit(MAX_REPORT_METRICS + 1).collect()
-    if len(rows) > MAX_REPORT_METRICS:
-        raise ValueError(f"a wide report holds at most {MAX_REPORT_METRICS} metrics")
-    return [r["metric"] for r in rows]
+    """The metric list of a wide report, in column order: one name per metric of the game."""
+    return [r["metric"] for r in order.orderBy("position").collect()]
 
 
 def pivot_metrics(latest: DataFrame, metric: str, fields: Sequence[str], metrics: Sequence[str],

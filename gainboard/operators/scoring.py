@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gainboard.session import shared_root
 from gainboard.functions.labels import contains_any
 from gainboard.schemas import FAMILIES, Family
 
@@ -93,24 +94,28 @@ def competition_rank(scores: DataFrame, group: str = "family", value: str = "sco
     Equal values share a rank and the next rank skips; NULL values get NULL.
     To avoid one task sorting a whole group, values are cut into ranges by
     approximate quantiles; ranges are counted, their counts summed from the
-    top, and rows are ranked only inside their own range.
+    top, and distinct values are ranked only inside their own range.
     """
     probs = [i / buckets for i in range(1, buckets)]
     # The scores feed three branches; cut the lineage once instead of
     # recomputing them (written to the session's checkpoint folder).
+    shared_root(scores.sparkSession)
     scores = scores.checkpoint(eager=True)
     scored = scores.filter(F.col(value).isNotNull())
-    cuts = scored.groupBy(group).agg(
+    # Many rows may share one value, so ranks are worked out per distinct value.
+    values = scored.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    cuts = values.groupBy(group).agg(
         F.array_distinct(F.percentile_approx(value, probs, 10 * buckets)).alias("_cuts"))
-    bucketed = scored.join(cuts, group, "inner").withColumn(
-        "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c > F.col(value))))
-    bucketed = bucketed.drop("_cuts")
-    counts = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucketed = values.join(cuts, group, "inner").withColumn(
+        "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c > F.col(value)))).drop("_cuts")
+    counts = bucketed.groupBy(group, "_bucket").agg(F.sum("_n").alias("_n"))
+    before = Window.unboundedPreceding, -1
+    above = Window.partitionBy(group).orderBy("_bucket").rowsBetween(*before)
     offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"))
-    inner = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
-    ranked = (bucketed.join(offsets, [group, "_bucket"], "inner")
-                      .withColumn("rank", (F.col("_above") + F.rank().over(inner)).cast("bigint"))
-                      .drop("_bucket", "_above"))
+    inner = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc()).rowsBetween(*before)
+    ranks = bucketed.withColumn("_higher", F.coalesce(F.sum("_n").over(inner), F.lit(0))).join(
+        offsets, [group, "_bucket"], "inner")
+    ranks = ranks.select(group, value, (F.col("_above") + F.col("_higher") + 1).cast("bigint").alias("rank"))
+    ranked = scored.join(ranks, [group, value], "inner").select(*scored.columns, "rank")
     unranked = scores.filter(F.col(value).isNull()).withColumn("rank", F.lit(None).cast("bigint"))
     return ranked.unionByName(unranked)

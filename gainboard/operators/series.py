@@ -29,16 +29,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gainboard.session import shared_root
+
 CHUNK = "_chunk"
 # Sentinel chunk for rows without a store time: sorts after every real day,
 # matching the NULL-last series order, and keeps the chunk key non-NULL.
-NULL_CHUNK_TEXT = "9999-12-31 00:00:00"
+NULL_CHUNK_SECONDS = 253_402_214_400
+# Chunks are UTC days or hours, whatever the session's time zone.
+CHUNK_SECONDS = {"day": 86_400, "hour": 3_600}
 _ORDER = ("created_date", "id")
 
 
 def _with_chunk(rows: DataFrame, chunk_unit: str) -> DataFrame:
-    chunk = F.coalesce(F.date_trunc(chunk_unit, "created_date"), F.lit(NULL_CHUNK_TEXT).cast("timestamp"))
-    return rows.withColumn(CHUNK, chunk)
+    seconds = F.unix_seconds("created_date")
+    start = seconds - F.pmod(seconds, F.lit(CHUNK_SECONDS[chunk_unit]))
+    return rows.withColumn(CHUNK, F.timestamp_seconds(F.coalesce(start, F.lit(NULL_CHUNK_SECONDS))))
 
 
 def _stand_in_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -210,7 +215,7 @@ def series_period_gains(rows: DataFrame, keys: Sequence[str], measures: Sequence
     rows = _with_chunk(rows, chunk_unit)
     local = _chunk_local(rows, keys, measures, (), head_cols=measures)
     summary = _chunk_summary(local, keys, measures, (), latest_cols, False)
-    sentinel = F.lit(NULL_CHUNK_TEXT).cast("timestamp")
+    sentinel = F.timestamp_seconds(F.lit(NULL_CHUNK_SECONDS))
     cols = [*[F.col(k) for k in keys],
             F.when(F.col(CHUNK) != sentinel, F.col(CHUNK)).alias("period"),
             F.col("_prev_tail").isNull().alias("opens"),
@@ -272,6 +277,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     each row's position is the count of rows in earlier partitions plus its
     index inside its own partition.
     """
+    shared_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).checkpoint(eager=True)
     mono = F.monotonically_increasing_id()
     tagged = sorted_rows.withColumn("_mono", mono).withColumn("_part", F.shiftright("_mono", 33))

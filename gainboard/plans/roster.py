@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gainboard.functions.labels import simple_lower
 from gainboard.operators import roster as ops
 from gainboard.sources.documents import load_roster_documents
 from gainboard.sources.tables import read_table, table_path
@@ -76,7 +77,7 @@ def case_variant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     names = (players.select("rsn", F.lit(True).alias("registered"))
                     .unionByName(listed.select("rsn", F.lit(False).alias("registered")))
                     .groupBy("rsn").agg(F.max("registered").alias("registered"))
-                    .withColumn("folded", F.lower("rsn")))
+                    .withColumn("folded", simple_lower("rsn")))
     w = Window.partitionBy("folded")
     shared = names.withColumn("_n", F.count(F.lit(1)).over(w)).filter(F.col("_n") > 1)
     return shared.select("folded", "rsn", "registered")

@@ -57,18 +57,21 @@ def parse_snapshot_documents(docs: DataFrame) -> DataFrame:
     a usable document, else the quarantine reason).
     """
     parsed = F.from_json(F.col("payload"), SNAPSHOT_PAYLOAD,
-                         {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+                         {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE",
+                          "allowSingleQuotes": "false"})
     df = docs.withColumn("_parsed", parsed)
-    flagged = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
-    # Second, syntax-only parse; CASE evaluates it just for flagged rows.
-    bad_syntax = F.when(flagged, F.expr("try_parse_json(payload) IS NULL")).otherwise(F.lit(False))
-    valid_json = F.col("payload").isNotNull() & ~bad_syntax
+    # The typed parse ignores whatever follows the first value.  A second,
+    # syntax-only parse of the body inside an object reaches the field after
+    # it only if the body is one whole value.
+    valid_json = F.expr(
+        """coalesce(try_variant_get(try_parse_json(concat('{"body":', payload, ',"after body":0}')),
+                                    '$["after body"]', 'int') = 0, false)""")
     df = df.withColumn("doc", F.when(valid_json, F.col("_parsed")))
     created_at = parse_timestamp(F.col("doc.latest_snapshot.created_at"))
     df = df.withColumn("created_at", created_at)
     reason = (F.when(F.col("payload").isNull(), F.lit(NULL_PAYLOAD))
               .when(F.col("doc").isNull(), F.lit(MALFORMED))
-              .when(F.col("created_at").isNull(), F.lit(NO_SNAPSHOT)))
+              .when(F.col("doc.latest_snapshot.created_at").isNull(), F.lit(NO_SNAPSHOT)))
     return df.withColumn("reason", reason).drop("_parsed")
 
 

@@ -10,7 +10,7 @@ see only the fixed columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -134,21 +134,8 @@ class Store:
         return self.read_batches(name).filter(F.col(BATCH) != F.lit(batch_id)).drop(BATCH)
 
 
-def stage_store(spark: SparkSession, source_dir: str, root: str,
-                names: Sequence[str]) -> Store:
-    """A writable store seeded with copies of the tables of ``source_dir``.
-
-    Tables absent from the source are left absent (``Store.ensure`` creates
-    them).  Each copy is one parallel Spark write into the base batch.  A
-    store layered over the source (``Store(spark, root, base=source_dir)``)
-    gives the same view without copying.
-    """
-    store = Store(spark, root)
-    source = Store(spark, source_dir)
-    for name in names:
-        if source.exists(name):
-            store.write_batch(name, source.read(name), BASE_BATCH)
-    return store
+# Delimited text that keeps blanks, quotes, backslashes, line breaks and empty text.
+TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def publish_report(report: DataFrame, out_dir: str, name: str, fmt: str = "parquet",
@@ -157,7 +144,7 @@ def publish_report(report: DataFrame, out_dir: str, name: str, fmt: str = "parqu
     path = f"{out_dir.rstrip('/')}/{name}"
     writer = report.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", str(header).lower()).csv(path)
+        writer.options(**TEXT_OPTIONS, header=str(header).lower()).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
@@ -170,6 +157,8 @@ def read_report(spark: SparkSession, out_dir: str, name: str, fmt: str = "parque
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
+        # NULL is written as nothing and empty text as two quotes.  A null value
+        # other than the empty one tells them apart again.
+        return reader.options(**TEXT_OPTIONS, nullValue="\\N", header="true", multiLine="true").csv(path)
     return reader.format(fmt).load(path)
 
