@@ -23,7 +23,19 @@ ANCHOR = 24
 # Bytes of text whose fragments are compared in one task.
 BUCKET_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 28) - 1)
-COLUMNS = {"anchor": np.uint64, "fragment": np.uint64, "doc": np.int64, "start": np.uint32, "size": np.uint32}
+# Part of the anchor's hash will do: more strings may share it, but each is compared as a whole.
+COLUMNS = {"anchor": np.uint32, "fragment": np.uint64, "doc": np.int64, "start": np.uint32, "size": np.uint16}
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Values as bytes, all first bytes before all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpack(packed: list[bytes], kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(p, np.uint8).reshape(width, -1).T for p in packed]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, width), np.uint8), *parts])).view(kind).ravel()
 
 
 def byte_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -90,12 +102,12 @@ def _file(length: int, buckets: int):
                 continue
             parts = {c: np.concatenate([f[c] for f in found]).astype(kind) for c, kind in COLUMNS.items()}
             settled, parts = _settle(parts)
-            bucket = (parts["anchor"] >> np.uint64(20)) % np.uint64(buckets)
-            order = np.lexsort((settled, bucket))
+            bucket = parts["anchor"] % np.uint64(buckets)
+            order = np.lexsort((parts["start"], parts["doc"], settled, bucket))
             bucket, settled = bucket[order], settled[order]
             cuts = np.flatnonzero(_groups(bucket, settled)) if len(order) else order
             ends = np.append(cuts[1:], len(order))
-            packed = [pa.array([parts[c][order[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for c in COLUMNS]
+            packed = [pa.array([_pack(parts[c][order[a:b]]) for a, b in zip(cuts, ends)], pa.binary()) for c in COLUMNS]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[cuts].astype(np.int64)), pa.array(settled[cuts]), *packed], ["bucket", "settled", *COLUMNS])
     return run
@@ -110,7 +122,7 @@ def _settle_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
             def unpacked(wanted: np.ndarray) -> dict[str, np.ndarray]:
                 chosen = rows.filter(pa.array(wanted))
-                return {c: np.frombuffer(b"".join(chosen.column(c).to_pylist()), kind) for c, kind in COLUMNS.items()}
+                return {c: _unpack(chosen.column(c).to_pylist(), kind) for c, kind in COLUMNS.items()}
 
             done, (settled, parts) = unpacked(known), _settle(unpacked(~known))
             anchors = np.cumsum(_groups(parts["anchor"])) - 1 if len(settled) else np.zeros(0, np.int64)
@@ -123,7 +135,7 @@ def _settle_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([
                 pa.array(out["doc"]), pa.array(out["start"].astype(np.int64)), pa.array(out["size"].astype(np.int64)),
                 pa.array(np.append(np.zeros(len(done["doc"]) + settled.sum(), np.int64),
-                                   parts["anchor"][still_open].view(np.int64))),
+                                   parts["anchor"][still_open].astype(np.int64))),
                 pa.array(np.arange(len(out["doc"])) >= len(done["doc"]) + settled.sum())],
                 ["doc_id", "start", "size", "anchor", "open"])
 
