@@ -9,9 +9,11 @@ from gainboard.functions.labels import metric_label
 from gainboard.operators import ingest as ops
 from gainboard.operators.players import resolve_player_ids as _resolve
 from gainboard.operators.roster import flatten_roster
+from gainboard.plans.jobs import working_store
 from gainboard.sources.documents import (distinct_documents, load_roster_documents,
                                          load_snapshot_documents, parse_snapshot_documents,
                                          split_failed_documents as _split, stamped)
+from gainboard.sources.store import QUARANTINE
 from gainboard.sources.tables import read_table, table_path
 
 _MAPS = (("skills", ops.SKILLS), ("bosses", ops.BOSSES), ("activities", ops.ACTIVITIES))
@@ -34,8 +36,12 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_failed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put unusable documents into the store's quarantine; returns them with the reason."""
     _, rejected = _split(parsed_documents(spark, data_dir))
-    return rejected.select("doc_id", "rsn", "reason")
+    store = working_store(spark, data_dir)
+    with store.batch("quarantine") as batch_id:
+        store.write_batch(QUARANTINE, rejected, batch_id)
+    return store.batch_rows(QUARANTINE, batch_id).select("doc_id", "rsn", "reason")
 
 
 def resolve_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 ``load_roster`` and ``ingest_snapshots`` write one batch each to the store
 (see ``sources.store``).  Both are safe to repeat: a roster load skips names
 already stored, and ingest skips documents already recorded in the store's
-ingest ledger, so a second run over the same documents adds nothing.  A
-batch that is written again (a retried job or a replayed stream batch)
-replaces its own rows and ignores its own ledger entries.
+ingest ledger, so a second run over the same documents adds nothing.  The
+ledger and the rows of a batch become visible together, so a job stopped
+half-way leaves its documents to the next run.
 """
 
 from __future__ import annotations
 
-import uuid
+import logging
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -37,8 +37,7 @@ REPORT_NAMES = ("stats_report", "skilling_report", "bossing_report", "clues_repo
 INGEST_TARGETS = ("skilling", "bossing", "clues", "stats")
 
 
-def new_batch_id(kind: str) -> str:
-    return f"{kind}-{uuid.uuid4().hex[:16]}"
+log = logging.getLogger(__name__)
 
 
 # ----------------------------------------------------------------------------
@@ -66,7 +65,7 @@ def ensure_store_tables(store: Store) -> DataFrame:
 # ----------------------------------------------------------------------------
 # Roster load
 
-def load_roster_batch(store: Store, roster_docs: DataFrame, batch_id: str,
+def load_roster_batch(store: Store, roster_docs: DataFrame, kind: str = "roster",
                       competition_id: int | None = None) -> DataFrame:
     """Register unknown names of ``roster_docs`` as new players (one batch).
 
@@ -77,49 +76,53 @@ def load_roster_batch(store: Store, roster_docs: DataFrame, batch_id: str,
     if competition_id is not None:
         docs = docs.filter(F.col("competition_id") == F.lit(competition_id))
     store.ensure(["players"])
-    known = store.other_batches(ROSTER_REJECTS, batch_id).select("doc_id")
+    known = store.read(ROSTER_REJECTS).select("doc_id")
     rejected = (docs.filter(F.col("participations").isNull())
                     .select("doc_id", "fetched_at", "competition_id")
                     .join(known, "doc_id", "left_anti"))
-    store.write_batch(ROSTER_REJECTS, rejected, batch_id)
-    new = register_new_players(dedupe_roster(flatten_roster(docs)), store.other_batches("players", batch_id))
-    store.write_batch("players", new, batch_id)
+    new = register_new_players(dedupe_roster(flatten_roster(docs)), store.read("players"))
+    with store.batch(kind) as batch_id:
+        store.write_batch(ROSTER_REJECTS, rejected, batch_id)
+        store.write_batch("players", new, batch_id)
     return store.batch_rows("players", batch_id)
 
 
-def run_roster_load(store: Store, roster_path: str, competition_id: int | None = None,
-                    batch_id: str | None = None) -> DataFrame:
-    """The roster job: returns the players table after the load."""
-    docs = load_roster_documents(store.spark, roster_path)
-    load_roster_batch(store, docs, batch_id or new_batch_id("roster"), competition_id)
-    return store.read("players")
+def run_roster_load(store: Store, roster_path: str, competition_id: int | None = None) -> DataFrame:
+    """The roster job: logs the number of players and returns their table after the load."""
+    load_roster_batch(store, load_roster_documents(store.spark, roster_path), competition_id=competition_id)
+    players = store.read("players")
+    log.info("%d players stored", players.count())
+    return players
 
 
 # ----------------------------------------------------------------------------
 # Snapshot ingest
 
-def ingest_batch(store: Store, snapshot_docs: DataFrame, batch_id: str) -> dict[str, int]:
+def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest") -> dict[str, int]:
     """Ingest landed documents as one batch; returns rows appended per target.
 
-    Documents recorded by other batches are skipped.  Usable documents of
+    Documents recorded by earlier batches are skipped; only the ledger entries
+    within the batch's range of document ids are read to find them.  Usable documents of
     stored names become fact rows; unusable ones go to the quarantine with
     their reason; documents of names not stored yet are left for a later run.
     The parsed documents are persisted once and feed the four table writes.
     """
     store.ensure(STORED_TABLES)
-    seen = store.other_batches(INGESTED, batch_id).select("doc_id")
+    ids = snapshot_docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    seen = store.read(INGESTED).select("doc_id").filter(F.col("doc_id").between(ids["low"], ids["high"]))
     fresh = distinct_documents(snapshot_docs).join(seen, "doc_id", "left_anti")
     parsed = parse_snapshot_documents(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, rejected = split_failed_documents(parsed)
         usable = stamped(resolve_player_ids(valid, store.read("players")))
         rejected = rejected.select("doc_id", "rsn", "fetched_at", "reason", "payload")
-        for name in INGEST_TARGETS:
-            store.write_batch(name, FACT_BUILDERS[name](usable), batch_id)
-        store.write_batch(QUARANTINE, rejected, batch_id)
         ledger = (usable.select("doc_id", F.lit("ingested").alias("outcome"))
                         .unionByName(rejected.select("doc_id", F.col("reason").alias("outcome"))))
-        store.write_batch(INGESTED, ledger, batch_id)
+        with store.batch(kind) as batch_id:
+            for name in INGEST_TARGETS:
+                store.write_batch(name, FACT_BUILDERS[name](usable), batch_id)
+            store.write_batch(QUARANTINE, rejected, batch_id)
+            store.write_batch(INGESTED, ledger, batch_id)
     finally:
         parsed.unpersist()
     return {name: store.batch_rows(name, batch_id).count() for name in (*INGEST_TARGETS, QUARANTINE)}
@@ -129,10 +132,9 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], key: str = "table_
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"{key} string, n_rows bigint")
 
 
-def run_ingest(store: Store, docs_path: str, batch_id: str | None = None) -> DataFrame:
+def run_ingest(store: Store, docs_path: str) -> DataFrame:
     """The snapshot job: (table_name, n_rows) appended, quarantine included."""
-    docs = load_snapshot_documents(store.spark, docs_path)
-    counts = ingest_batch(store, docs, batch_id or new_batch_id("ingest"))
+    counts = ingest_batch(store, load_snapshot_documents(store.spark, docs_path))
     return counts_frame(store.spark, counts)
 
 
@@ -158,7 +160,7 @@ def build_reports(store: Store, rates: DataFrame,
 
 
 def publish_reports(store: Store, rates: DataFrame, out_dir: str) -> dict[str, int]:
-    """Overwrite every report in ``out_dir``; returns data rows per report."""
+    """Write a new version of every report in ``out_dir``; returns data rows per report."""
     counts = {}
     built, latest = build_reports(store, rates)
     try:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.labels import simple_lower
 from gainboard.operators import roster as ops
+from gainboard.plans.jobs import load_roster_batch, working_store
 from gainboard.sources.documents import load_roster_documents
 from gainboard.sources.tables import read_table, table_path
 
@@ -25,9 +26,8 @@ def dedupe_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_new_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players a roster load would add (nothing is written)."""
-    deduped = ops.dedupe_roster(ops.flatten_roster(_roster(spark, data_dir)))
-    return ops.register_new_players(deduped, read_table(spark, data_dir, "players"))
+    """Append the players that rosters name for the first time; returns the rows added."""
+    return load_roster_batch(working_store(spark, data_dir), _roster(spark, data_dir))
 
 
 def latest_roster(spark: SparkSession, data_dir: str) -> DataFrame:

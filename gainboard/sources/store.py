@@ -2,15 +2,24 @@
 
 A store is a folder holding one Parquet dataset per table at
 ``<root>/<name>.parquet``, the same layout as a folder of landed tables.
-Every write is a *batch* under its own ``batch_id`` partition, written with
-dynamic partition overwrite: writing a batch again replaces exactly the rows
-of that batch, so a retried or replayed job never duplicates rows.  Readers
-see only the fixed columns.
+Every write is a *batch* under its own ``batch_id`` partition, and readers see
+only the fixed columns.
+
+A job that writes several tables does so inside ``Store.batch``: its rows
+become visible together once the job has finished.  What a stopped job left
+behind is never read, so running the job again starts from a clean state.
+
+Reports are written to a new folder each time and then named the current one.
+Readers of an earlier result keep their files, and a failed write changes
+nothing.  Nothing here deletes old versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import time
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +36,7 @@ BASE_BATCH = "base"
 INGESTED = "ingested_docs"
 QUARANTINE = "quarantine"
 ROSTER_REJECTS = "roster_rejects"
+BATCHES = "batches"
 BOOK_SCHEMAS = {
     INGESTED: T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("outcome", T.StringType())]),
     QUARANTINE: T.StructType([
@@ -36,6 +46,7 @@ BOOK_SCHEMAS = {
     ROSTER_REJECTS: T.StructType([
         T.StructField("doc_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
         T.StructField("competition_id", T.LongType())]),
+    BATCHES: T.StructType([T.StructField("batch", T.StringType()), T.StructField("finished", T.BooleanType())]),
 }
 
 
@@ -76,11 +87,31 @@ class Store:
     def exists(self, name: str) -> bool:
         return self.owns(name) or self.in_base(name)
 
+    def _mark(self, batch_id: str, finished: bool) -> None:
+        mark = self.spark.range(0, 1, 1, 1).select(F.lit(batch_id).alias("batch"), F.lit(finished).alias("finished"))
+        mark.write.mode("append").parquet(self.path(BATCHES))
+
+    @contextmanager
+    def batch(self, kind: str) -> Iterator[str]:
+        """A new batch id whose rows, in all tables, show once the block has ended well."""
+        batch_id = f"{kind}-{uuid.uuid4().hex[:16]}"
+        self._mark(batch_id, False)
+        yield batch_id
+        self._mark(batch_id, True)
+
+    def unfinished_batches(self) -> list[str]:
+        """Ids of batches begun but not finished: running or stopped jobs only."""
+        if not self.owns(BATCHES):
+            return []
+        marks = self.spark.read.schema(BOOK_SCHEMAS[BATCHES]).parquet(self.path(BATCHES))
+        begun = marks.groupBy("batch").agg(F.max("finished").alias("finished")).filter(~F.col("finished"))
+        return [r["batch"] for r in begun.collect()]
+
     def read_batches(self, name: str) -> DataFrame:
         """The table with the ``batch_id`` each row was written under.
 
         Base rows carry the batch id ``base``; a table found nowhere reads
-        as empty.
+        as empty.  Unfinished batches are left out by partition, unread.
         """
         schema = _schema(name)
         with_batch = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType())])
@@ -92,6 +123,8 @@ class Store:
             own = self.spark.read.schema(with_batch).parquet(self.path(name))
             # A plain file (no batch folders) counts as the base batch.
             batch = F.coalesce(F.col(BATCH), F.lit(BASE_BATCH))
+            if hidden := self.unfinished_batches():
+                own = own.filter(F.col(BATCH).isNull() | ~F.col(BATCH).isin(hidden))
             parts.append(own.select(*schema.fieldNames(), batch.alias(BATCH)))
         if not parts:
             return self.spark.createDataFrame([], with_batch)
@@ -129,30 +162,46 @@ class Store:
     def batch_rows(self, name: str, batch_id: str) -> DataFrame:
         return self.read_batches(name).filter(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
 
-    def other_batches(self, name: str, batch_id: str) -> DataFrame:
-        """The table as it was apart from batch ``batch_id``."""
-        return self.read_batches(name).filter(F.col(BATCH) != F.lit(batch_id)).drop(BATCH)
+    def seed(self, history: str, names: Iterable[str] = STORED_TABLES) -> None:
+        """Copy tables that the store does not hold yet from the folder ``history``."""
+        for name in names:
+            if not self.owns(name):
+                self.write_batch(name, read_table(self.spark, history, name), BASE_BATCH)
 
 
+# Next to a report's versions: the list of those written in full.
+PUBLISHED = "published"
+
 # Delimited text that keeps blanks, quotes, backslashes, line breaks and empty text.
 TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def publish_report(report: DataFrame, out_dir: str, name: str, fmt: str = "parquet",
                    header: bool = True) -> str:
-    """Replace dataset ``<out_dir>/<name>`` with ``report`` in full."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    writer = report.write.mode("overwrite")
+    """Write ``report`` to a new folder below ``<out_dir>/<name>`` and make it the current one."""
+    root = f"{out_dir.rstrip('/')}/{name}"
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{version}"
+    writer = report.write
     if fmt == "csv":
         writer.options(**TEXT_OPTIONS, header=str(header).lower()).csv(path)
     else:
         writer.format(fmt).save(path)
+    current = report.sparkSession.range(0, 1, 1, 1).select(F.lit(version).alias("version"))
+    current.write.mode("append").parquet(f"{root}/{PUBLISHED}")
     return path
 
 
+def report_path(spark: SparkSession, out_dir: str, name: str) -> str:
+    """The folder that holds the current version of a report."""
+    root = f"{out_dir.rstrip('/')}/{name}"
+    versions = spark.read.schema("version string").parquet(f"{root}/{PUBLISHED}")
+    return f"{root}/{versions.agg(F.max('version')).first()[0]}"
+
+
 def read_report(spark: SparkSession, out_dir: str, name: str, fmt: str = "parquet",
                 schema: T.StructType | None = None) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/{name}"
+    path = report_path(spark, out_dir, name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -57,7 +57,7 @@ def test_load_twice_adds_nothing(spark, scratch_dir):
     assert store.read("roster_rejects").count() == 1
 
 
-def test_replayed_batch_replaces_itself(spark, scratch_dir):
+def test_replayed_batch_adds_nothing(spark, scratch_dir):
     store = Store(spark, scratch_dir)
     store.write_batch("players", b.players(spark, [(1, "Ash", "Red")]), "base")
     load_roster_batch(store, _docs(spark), "r1")
