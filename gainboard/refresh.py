@@ -1,11 +1,12 @@
 """The whole refresh as one command.
 
-    spark-submit gainboard/refresh.py --rosters /landing/roster_docs \\
+    PYTHONPATH=. spark-submit gainboard/refresh.py --rosters /landing/roster_docs \\
         --snapshots /landing/snapshot_docs --store /shared/store \\
         --rates /data/rates.parquet --reports /shared/reports
 
-Loads the rosters, ingests the snapshots and writes all reports.  With
-``--history`` a new store starts with the tables of that folder.  A failing
+Run it in the folder that holds the package.  It loads the rosters, ingests the
+snapshots and writes all reports.  With ``--history`` a new store starts with
+the tables of that folder.  A failing
 step ends the command with a failure status, and running it again over the
 same paths changes no row.
 """
