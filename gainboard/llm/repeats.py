@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gainboard.llm import hashing
 from gainboard.llm.components import whole_groups
@@ -22,6 +22,10 @@ from gainboard.llm.storage import keep, ship_package
 ANCHOR = 24
 # Bytes of text whose fragments are compared in one task.
 BUCKET_BYTES = 4 << 20
+# Bytes of text whose fragments are held and packed together.
+PACK_BYTES = 8 << 20
+# A span travels as one number, start * SPAN + size.
+SPAN = 1 << 16
 _PLACE = np.uint64((1 << 28) - 1)
 # Part of the anchor's hash will do: more strings may share it, but each is compared as a whole.
 COLUMNS = {"anchor": np.uint32, "fragment": np.uint64, "doc": np.int64, "start": np.uint32, "size": np.uint16}
@@ -89,27 +93,35 @@ def _settle(parts: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndar
     return parts["doc"] > parts["doc"][np.flatnonzero(new)][np.cumsum(new) - 1], parts
 
 
+def _packed(found: list[dict[str, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    """Fragments packed by bucket. Those settled among themselves go along as such, once per document."""
+    settled, parts = _settle({c: np.concatenate([f[c] for f in found]) for c in COLUMNS})
+    bucket = parts["anchor"] % np.uint64(buckets)
+    order = np.lexsort((parts["start"], parts["doc"], settled, bucket))
+    bucket, settled = bucket[order], settled[order]
+    cuts = np.flatnonzero(_groups(bucket, settled)) if len(order) else order
+    ends = np.append(cuts[1:], len(order))
+    packed = [pa.array([_pack(parts[c][order[a:b]]) for a, b in zip(cuts, ends)], pa.binary()) for c in COLUMNS]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[cuts].astype(np.int64)), pa.array(settled[cuts]), *packed], ["bucket", "settled", *COLUMNS])
+
+
 def _file(length: int, buckets: int):
-    """Fragments packed by bucket. Those settled within a batch go along as such, once per document."""
+    """The fragments of all texts, packed for every ``PACK_BYTES`` of text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(), []
+            ids, found, held = batch.column("doc_id").to_numpy(), [], 0
             for first, data, offsets in hashing.text_chunks(batch.column("text")):
                 part = fragments(data, offsets, length)
                 row = part.pop("row")
-                found.append({**part, "start": part["start"] - offsets[row], "doc": ids[first + row]})
-            if not found:
-                continue
-            parts = {c: np.concatenate([f[c] for f in found]).astype(kind) for c, kind in COLUMNS.items()}
-            settled, parts = _settle(parts)
-            bucket = parts["anchor"] % np.uint64(buckets)
-            order = np.lexsort((parts["start"], parts["doc"], settled, bucket))
-            bucket, settled = bucket[order], settled[order]
-            cuts = np.flatnonzero(_groups(bucket, settled)) if len(order) else order
-            ends = np.append(cuts[1:], len(order))
-            packed = [pa.array([_pack(parts[c][order[a:b]]) for a, b in zip(cuts, ends)], pa.binary()) for c in COLUMNS]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[cuts].astype(np.int64)), pa.array(settled[cuts]), *packed], ["bucket", "settled", *COLUMNS])
+                part |= {"start": part["start"] - offsets[row], "doc": ids[first + row]}
+                found.append({c: part[c].astype(kind) for c, kind in COLUMNS.items()})
+                held += len(data)
+                if held >= PACK_BYTES:
+                    yield _packed(found, buckets)
+                    found, held = [], 0
+            if found:
+                yield _packed(found, buckets)
     return run
 
 
@@ -191,7 +203,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(text.as_buffer(), np.uint8)
             marks = np.zeros(len(data) + 1, np.int64)
             if parts.is_valid:
-                starts, sizes = (parts.values.field(c).to_numpy() for c in ("start", "size"))
+                starts, sizes = np.divmod(parts.values.to_numpy(), SPAN)
                 np.add.at(marks, starts, 1)
                 np.add.at(marks, starts + sizes, -1)
             gone = np.cumsum(marks)[:-1] > 0
@@ -227,14 +239,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = keep(filed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _settle_buckets, "doc_id long, start long, size long, anchor long, open boolean"), "repeats-fragments")
 
-    def by_document(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct(*columns)).alias("parts"))
+    def by_document(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(part).alias("parts"))
 
-    asked = by_document(found.filter("open"), "start", "size", "anchor")
+    asked = by_document(found.filter("open"), F.struct("start", "size", "anchor"))
     cut = known.join(asked, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "parts").mapInArrow(
         _cut_out, "anchor long, doc_id long, start long, bytes binary")
     ends = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _match_strings(length), "doc_id long, start long, size long")
-    marks = by_document(found.filter("not open").select("doc_id", "start", "size").union(ends), "start", "size")
-    return texts.join(marks, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "parts").mapInArrow(
+    marks = by_document(found.filter("not open").select("doc_id", "start", "size").union(ends),
+                        F.col("start") * SPAN + F.col("size"))
+    # The same rows, spread the same way, as for the cutting above: Spark shuffles the texts once for both.
+    marked = known.join(marks, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "parts")
+    unnamed = texts.filter("doc_id is null").withColumn("parts", F.lit(None).cast(marked.schema["parts"].dataType))
+    return marked.union(unnamed).mapInArrow(
         _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 import gainboard
 from gainboard.session import fresh_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped: set[str] = set()
 
 
@@ -23,11 +24,20 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the session's checkpoint folder and return it as read back.
 
     Cuts the lineage, so a lost executor costs only the current step, and
-    stops several readers from recomputing the same rows.
+    stops several readers from recomputing the same rows. Once the table is
+    written, its shuffle files are of no more use and are removed.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
