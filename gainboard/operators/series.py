@@ -122,7 +122,8 @@ def _chunk_summary(local: DataFrame, keys: Sequence[str], measures: Sequence[str
         *[F.col(f"_lc_{m}").alias(f"_ls_{m}") for m in measures],
         *(["_fk"] if with_first_key else []))
     ws = Window.partitionBy(*keys).orderBy(CHUNK)
-    summary = summary.select("*", F.lag("_tail").over(ws).alias("_prev_tail"))
+    summary = summary.select("*", F.lag("_tail").over(ws).alias("_prev_tail"),
+                             F.lead(F.lit(True)).over(ws).isNull().alias("_last_chunk"))
     boundary = {m: F.when(F.col("_prev_tail").isNull(), F.lit(0))
                     .otherwise(F.coalesce(F.col(f"_head.{m}") - F.col(f"_prev_tail.{m}"), F.lit(0)))
                 for m in measures}
@@ -140,8 +141,9 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     """Every row with ``delta_<m>`` and ``cumulative_<m>`` for each measure.
 
     ``carry`` names further columns whose previous-row value is wanted; they
-    come back as ``previous_<c>`` (as do the measures themselves).  NULL keys
-    form their own series.
+    come back as ``previous_<c>`` (as do the measures themselves), and
+    ``closes_series`` marks the last row of each series.  NULL keys form their
+    own series.
     """
     out_cols = [F.col(c) for c in rows.columns]
     rows, stand_in = _stand_in_keys(_with_chunk(rows, chunk_unit), keys)
@@ -151,7 +153,7 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     # the columns the steps need, both branches of ``local`` then read the
     # same columns and Spark runs the rows' shuffle once for both.
     summary = _chunk_summary(local, stand_in, measures, carry, keys, False).select(
-        *stand_in, CHUNK, "_prev_tail", *[F.col(f"_bd_{m}") for m in measures],
+        *stand_in, CHUNK, "_prev_tail", "_last_chunk", *[F.col(f"_bd_{m}") for m in measures],
         *[F.col(f"_off_{m}") for m in measures])
     # Joined on exactly the keys the rows' window is partitioned by: only the
     # per-chunk summary moves.
@@ -163,6 +165,7 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     for c in tracked:
         out_cols.append(F.when(F.col("_first"), F.col(f"_prev_tail.{c}")).otherwise(F.col(f"_prev_{c}"))
                         .alias(f"previous_{c}"))
+    out_cols.append((F.col("_last_in_chunk") & F.col("_last_chunk")).alias("closes_series"))
     return joined.select(*out_cols)
 
 
@@ -185,10 +188,9 @@ def series_latest(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     # series is the earlier chunks' gain plus the last chunk's own.
     ws = Window.partitionBy(*keys).orderBy(CHUNK)
     running = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marks = [F.lead(F.lit(True)).over(ws).isNull().alias("_last_chunk")]
     if with_first_key:
-        marks.append(F.min("_fk").over(running).alias("first_key"))
-    series = summary.select("*", *marks).filter(F.col("_last_chunk"))
+        summary = summary.select("*", F.min("_fk").over(running).alias("first_key"))
+    series = summary.filter(F.col("_last_chunk"))
     cols = [F.col(k) for k in keys]
     cols += [F.col(f"_tail.{c}").alias(c) for c in latest_cols if c not in measures]
     for m in measures:

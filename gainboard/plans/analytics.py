@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gainboard.functions.timefmt import utc_day
@@ -98,3 +98,31 @@ def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = daily_family_hours(periods, t["rates"])
     totals = daily_account_totals(attach_players(t["stats"], t["players"]))
     return order_report(score_timeline(hours, totals), ["rsn", "day"])
+
+
+def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is still playing: each registered player's last snapshot, last rise
+    of any reading, days (UTC) with a rise and longest run of such days.
+
+    Rows without a store time do not count.  Players without rows or rises
+    have NULL times and counts of 0.
+    """
+    t = _facts(spark, data_dir, "players")
+    rows = all_family_rows(t).filter(F.col("created_date").isNotNull()).select(
+        "id", *SERIES, "reading", "created_date")
+    steps = series_steps(rows, SERIES, ["reading"])
+    rise = F.col("reading") > F.col("previous_reading")
+    days = steps.groupBy("player_id", utc_day("created_date").alias("day")).agg(
+        F.max("created_date").alias("stored_at"), F.max(F.when(rise, F.col("created_date"))).alias("gain_at"))
+    # Days in unbroken succession keep the same distance to their number among the active days.
+    by_day = Window.partitionBy("player_id", F.col("gain_at").isNull()).orderBy("day")
+    runs = days.withColumn("run", F.date_sub("day", F.row_number().over(by_day))).groupBy(
+        "player_id", "run").agg(F.max("stored_at").alias("stored_at"), F.max("gain_at").alias("gain_at"),
+                                F.count("gain_at").alias("active"))
+    activity = runs.groupBy(F.col("player_id").alias("id")).agg(
+        F.max("stored_at").alias("last_stored_at"), F.max("gain_at").alias("last_gain_at"),
+        F.sum("active").alias("active_days"), F.max("active").alias("longest_streak"))
+    none = F.lit(0).cast("bigint")
+    return t["players"].join(activity, "id", "left").select(
+        F.col("id").alias("player_id"), "rsn", "team", "last_stored_at", "last_gain_at",
+        F.coalesce("active_days", none).alias("active_days"), F.coalesce("longest_streak", none).alias("longest_streak"))

@@ -88,3 +88,22 @@ def derived_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
     given = usable_rates(t["rates"]).select("family", "metric", F.col("rate").alias("given_rate"))
     return implied.join(given, ["family", "metric"], "left")
+
+
+def impossible_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains worth more hours than passed upstream between the two snapshots.
+
+    They point to bad readings or foul play.  Only metrics with a positive
+    rate can be judged.
+    """
+    t = tables(spark, data_dir, "skilling", "bossing", "clues", "rates")
+    rates = usable_rates(t["rates"]).filter(F.col("rate") > 0)
+    rated = all_family_rows(t).join(rates, ["family", "metric"], "left_semi")
+    steps = series_steps(rated.select("id", *SERIES, "reading", "snapshot_date", "created_date"),
+                         SERIES, ["reading"], carry=["snapshot_date"])
+    elapsed = F.unix_micros("snapshot_date") - F.unix_micros("previous_snapshot_date")
+    gains = steps.withColumn("gain", F.col("reading") - F.col("previous_reading")).filter(F.col("gain") > 0)
+    judged = gains.withColumn("elapsed_hours", elapsed / 3_600_000_000).join(rates, ["family", "metric"]).withColumn(
+        "gain_hours", F.col("gain") / F.col("rate"))
+    return judged.filter(F.col("gain_hours") > F.col("elapsed_hours")).select(
+        "family", "id", "player_id", "metric", "gain", "gain_hours", "elapsed_hours")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from gainboard.plans import analytics, documents, history, jobs, quality, reports, roster
+from gainboard.plans import analytics, documents, history, jobs, quality, reports, roster, upkeep
 from gainboard.plans.reference_sql import available, reference_sql
 from gainboard.sources import documents as landed
+from gainboard.sources.tables import read_table, table_path
 from tests.compare import assert_same
 
 QUERIES = {
@@ -61,6 +62,9 @@ QUERIES = {
     "redelivered_documents": documents.redelivered_documents,
     "team_standings": reports.team_standings,
     "player_timeline": analytics.player_timeline,
+    "player_activity": analytics.player_activity,
+    "impossible_gains": quality.impossible_gains,
+    "compact_history": upkeep.compact_history,
 }
 
 
@@ -76,3 +80,15 @@ def test_matches_sql_on_dirty_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_sql_at_small_scale(spark, sf001, name):
     assert_same(QUERIES[name](spark, sf001), sf001, reference_sql(name))
+
+
+def test_compacted_history_gives_the_same_reports(spark, sf0001, scratch_dir):
+    out = f"{scratch_dir}/compacted"
+    upkeep.compact_tables(spark, sf0001, out)
+    for name in ("players", "rates"):
+        read_table(spark, sf0001, name).write.parquet(table_path(out, name))
+    for report in (reports.bossing_report, reports.basic_stats_report, reports.efficiency_report):
+        before, after = report(spark, sf0001), report(spark, out)
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    again = upkeep.compact_tables(spark, out, f"{scratch_dir}/again")
+    assert again.filter("n_before != n_after").isEmpty()
