@@ -238,11 +238,17 @@ def efficiency_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _terms(gains, t["rates"])
 
 
+def _metrics_by_player(t: dict[str, DataFrame]) -> DataFrame:
+    """Which metrics each player has rows in; only distinct pairs meet the players."""
+    pairs = all_family_rows(t).select("player_id", "family", "metric").distinct()
+    return attach_players(pairs, t["players"])
+
+
 def unrated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored metrics without a usable rate, and how many players they affect."""
     t = _all(spark, data_dir)
-    gains = series_gains(all_family_rows(t), t["players"])
-    rated = attach_rates(gains, t["rates"]).filter(~F.col("excluded"))
+    played = _metrics_by_player(t).filter(F.col("metric").isNotNull()).withColumn("gain", F.lit(0))
+    rated = attach_rates(played, t["rates"]).filter(~F.col("excluded"))
     problem = (F.when(~F.col("rate_known"), F.lit("missing"))
                 .when(F.col("rate").isNull(), F.lit("null"))
                 .when(F.col("rate") == 0, F.lit("zero")))
@@ -254,8 +260,7 @@ def unrated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_order_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column order of the skill, boss and clue reports."""
     t = tables(spark, data_dir, "skilling", "bossing", "clues", "players")
-    long_rows = all_family_rows(t)
-    joined = attach_players(long_rows, t["players"])
+    joined = _metrics_by_player(t)
     parts = [metric_order(joined.filter(F.col("family") == F.lit(f.name)), "metric")
              .withColumn("family", F.lit(f.name)) for f in FAMILIES]
     out = parts[0]
