@@ -19,6 +19,12 @@ from gainboard.sources.tables import read_table, table_path
 _MAPS = (("skills", ops.SKILLS), ("bosses", ops.BOSSES), ("activities", ops.ACTIVITIES))
 
 
+def _valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable landed documents, redelivered copies included: callers drop those from narrow rows."""
+    docs = load_snapshot_documents(spark, table_path(data_dir, "snapshot_docs"))
+    return _split(parse_snapshot_documents(docs))[0]
+
+
 def parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed document once, parsed and classified."""
     docs = load_snapshot_documents(spark, table_path(data_dir, "snapshot_docs"))
@@ -45,7 +51,7 @@ def split_failed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = _split(parsed_documents(spark, data_dir))
+    valid = distinct_documents(_valid_deliveries(spark, data_dir).select("doc_id", "rsn"))
     return _resolve(valid, read_table(spark, data_dir, "players")).select("doc_id", "rsn", "player_id")
 
 
@@ -79,7 +85,7 @@ def unrouted_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric slug in valid documents (any name) with its stored label."""
-    valid, _ = _split(parsed_documents(spark, data_dir))
+    valid = _valid_deliveries(spark, data_dir)
     parts = []
     for family, path in _MAPS:
         parts.append(valid.select("doc_id", F.lit(family).alias("family"),
@@ -92,7 +98,8 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between the upstream observation and the fetch of each document."""
-    valid, _ = _split(parsed_documents(spark, data_dir))
+    valid = distinct_documents(
+        _valid_deliveries(spark, data_dir).select("doc_id", "rsn", "created_at", "fetched_at"))
     lag = (F.unix_micros("fetched_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
     return valid.select("doc_id", "rsn", "created_at", "fetched_at", lag.alias("lag_seconds"))
 
@@ -105,7 +112,7 @@ def redelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unregistered_snapshot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names with usable documents but no stored player, and whether a roster lists them."""
-    valid, _ = _split(parsed_documents(spark, data_dir))
+    valid = _valid_deliveries(spark, data_dir)
     players = read_table(spark, data_dir, "players")
     unknown = valid.join(players.select("rsn"), "rsn", "left_anti")
     per_name = unknown.groupBy("rsn").agg(F.countDistinct("doc_id").alias("n_documents"))

@@ -108,7 +108,7 @@ def stamped(valid: DataFrame) -> DataFrame:
 
 def read_snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_snapshot_documents(spark, table_path(data_dir, "snapshot_docs"))
-    return snapshot_envelopes(parse_snapshot_documents(distinct_documents(docs)))
+    return distinct_documents(snapshot_envelopes(parse_snapshot_documents(docs)))
 
 
 def read_roster_documents(spark: SparkSession, data_dir: str,

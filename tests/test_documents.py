@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gainboard.functions.labels import metric_label
 from gainboard.operators import ingest as ops
 from gainboard.operators.players import resolve_player_ids
-from gainboard.sources.documents import (distinct_documents, parse_snapshot_documents, snapshot_envelopes,
-                                         split_failed_documents, stamped)
+from gainboard.plans import documents as jobs
+from gainboard.sources.documents import (distinct_documents, parse_snapshot_documents, read_snapshot_documents,
+                                         snapshot_envelopes, split_failed_documents, stamped)
 from tests import builders as b
 
 
@@ -111,3 +112,21 @@ def test_no_python_in_ingest_plan(spark):
     usable, _ = _usable(spark)
     plan = ops.union_boss_sources(usable).select(F.col("boss_name"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_document_jobs_count_redelivered_copies_once(spark, scratch_dir):
+    tables = {"snapshot_docs": _docs(spark), "players": b.players(spark, [(1, "Ash", "Red")]),
+              "roster_docs": b.roster_docs(spark, [(1, b.day(1), 5, [("Nobody", "MAIN", "Red")])])}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+
+    def rows(job, *columns):
+        return sorted(tuple(r) for r in job(spark, scratch_dir).select(*columns).collect())
+
+    assert rows(read_snapshot_documents, "doc_id") == [(n,) for n in range(1, 8)]
+    assert rows(jobs.document_lag, "doc_id", "rsn", "lag_seconds") == [(1, "Ash", 3600.0), (6, "Nobody", 3600.0)]
+    assert rows(jobs.resolve_player_ids, "doc_id", "rsn", "player_id") == [(1, "Ash", 1)]
+    assert rows(jobs.unregistered_snapshot_names, "rsn", "n_documents", "in_roster") == [("Nobody", 1, True)]
+    assert rows(jobs.metric_labels, "slug", "label", "n_documents") == [
+        ("arena_points", "Arena Points", 2), ("clue_scrolls_easy", "Clue Scrolls Easy", 2),
+        ("guardians_of_the_rift", "Guardians Of The Rift", 2), ("mining", "Mining", 2), ("stone_giant", "Stone Giant", 2)]
