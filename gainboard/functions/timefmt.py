@@ -1,4 +1,4 @@
-"""Time handling: ordering keys, UTC text and ingest stamps.
+"""Time handling: UTC text and ingest stamps.
 
 UTC days, hours and report text are computed from epoch seconds, so they do
 not depend on the session time zone.
@@ -49,8 +49,3 @@ def parse_timestamp(col: Column | str) -> Column:
 def ingest_stamp(col: Column | str) -> Column:
     """Store time of a landed document: its fetch time cut to whole seconds."""
     return F.date_trunc("second", _c(col))
-
-
-def order_keys(time_col: str = "created_date", id_col: str = "id") -> list[Column]:
-    """Series order: store time (NULL last), then id as the tie-breaker."""
-    return [F.col(time_col).asc_nulls_last(), F.col(id_col).asc_nulls_last()]

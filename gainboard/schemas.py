@@ -89,7 +89,6 @@ SKILL = Family("skill", "skilling", "skill_name", "exp", "ehp", SKILL_EXCLUDED,
 BOSS = Family("boss", "bossing", "boss_name", "kills", "ehb", BOSS_EXCLUDED, "ehb")
 CLUE = Family("clue", "clues", "clue_type", "clue_completions", None, CLUE_EXCLUDED, "ehc")
 FAMILIES = (SKILL, BOSS, CLUE)
-FAMILY_BY_NAME = {f.name: f for f in FAMILIES}
 
 # Skills of the event report by default (matched case-insensitively).
 EVENT_SKILLS = ("firemaking", "agility", "mining", "slayer")

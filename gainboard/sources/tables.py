@@ -22,7 +22,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = ALL_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(data_dir, name))
     return df.select(*schema.fieldNames())
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
