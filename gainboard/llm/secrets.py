@@ -40,9 +40,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}+"),
     Rule("hex", r"[0-9a-f]{24,}+"),
 )
+# A private key up to its END line. If that is missing, the key goes on through its header fields and long runs of
+# its characters, and up to two short lines of them at the end. Line breaks may be written as escapes.
+PRIVATE_KEY = (
+    r"""-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:"""
+    r"""(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----|"""
+    r"""(?:(?:\\++[nrt]|[\s"',>])*+(?:(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+))*+"""
+    r"""(?:(?:\\++[nr]|[\r\n])++[ \t]*+[A-Za-z0-9+/=]++(?=[ \t"']*+(?:\\++[nr]|[\r\n]|$))){0,2}+)""")
 # Kinds that need no keyword before them.
 EXTRA_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}+"),
 )
 RULES = BASE_RULES + EXTRA_RULES
@@ -153,14 +160,15 @@ def redact_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_co
                    rules: Sequence[Rule] = RULES, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text_col`` replaced by ``mark``, rule by rule.
 
-    All rows and columns stay. Only texts with findings in the ledger are
+    Private keys go first: a mark for a shorter secret within one would hide
+    where it begins or ends. All rows and columns stay. Only texts with findings in the ledger are
     rewritten.
     """
     update_ledger(docs, ledger, id_col, text_col, rules)
     found = ledger_findings(docs, ledger, rules).select(F.col("version").alias("_version"))
     marked = docs.join(found, version_of(docs[text_col]) == found["_version"], "left")
     # One step per rule: nested, each rule would repeat the work of those before it.
-    for rule in rules:
+    for rule in sorted(rules, key=lambda r: r.kind != "pem"):
         marked = marked.withColumn(text_col, F.when(
             F.col("_version").isNotNull(), _marked(F.col(text_col), rule, mark)).otherwise(F.col(text_col)))
     return marked.select(*docs.columns)
