@@ -19,6 +19,8 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 # Elements whose text is never shown as such; the first four hold no markup.
 RAW = {"script", "style", "textarea", "title"}
 UNSEEN = RAW | {"head", "noscript", "template", "iframe", "object", "svg", "select"}
+# Elements that may stand in a head. Anything else ends it, as its closing tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that are part of the line of text around them.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong strike "
              "sub sup time tt u var wbr big acronym nobr".split())
@@ -56,6 +58,8 @@ class Page:
         while at < len(source):
             found = MARKUP.search(source, at)
             text = source[at:found.start()] if found else source[at:]
+            if open_tags[-1][0] == "head" and text.strip():
+                close(len(open_tags) - 1)
             if text and not unseen:
                 self._add(node, html.unescape(text), links > 0)
             if not found:
@@ -71,6 +75,10 @@ class Page:
                     if tag not in INLINE:
                         self._add(node, " ", False)
                 continue
+            if tag == "body":
+                close(next((d for d, (name, _) in enumerate(open_tags) if name == "head"), len(open_tags)))
+            elif open_tags[-1][0] == "head" and tag not in IN_HEAD:
+                close(len(open_tags) - 1)
             ends, within = SIBLINGS.get(tag, ((), ()))
             for depth in range(len(open_tags) - 1, 0, -1):
                 name = open_tags[depth][0]
