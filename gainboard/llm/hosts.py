@@ -25,6 +25,10 @@ RULES = (
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
+# Rounds of rank between two cuts of the lineage.
+ROUNDS = 5
+# Far from all seeds ranks would round to zero, as if no seed reached the host.
+LEAST_RANK = 1e-300
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -67,23 +71,30 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share"))
 
 
-def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
-    """Personalised PageRank of hosts: ``host``, ``rank``.
+def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """Personalised PageRank of hosts: ``host``, ``rank``, for every host that the seeds reach.
 
     ``seeds`` has ``host`` and ``weight``, whose sum is the rank in play. Each
     round a host passes ``damping`` of its rank along its edges and its seed
     weight flows in anew; what hosts without links hold is lost, which only
-    scales all ranks. After ``rounds`` rounds at most damping**rounds of the
-    rank is still moving.
+    scales all ranks. Ranks only grow from round to round. The rounds end when
+    ``ROUNDS`` of them reach no new host and add at most ``tolerance`` of its
+    rank to any host, however small that rank is, since hosts are judged by
+    the ratio of their ranks. ``host`` may be of any type that ``edges`` has.
     """
-    rank = seeds.select("host", F.col("weight").alias("rank"))
-    base = seeds.select("host", (F.col("weight") * (1 - damping)).alias("rank"))
-    for step in range(1, rounds + 1):
-        sent = edges.join(rank, edges["src"] == rank["host"]).select(
-            F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        rank = sent.union(base).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % 5 == 0 or step == rounds:
-            rank = keep(rank, "host-rank")
+    base = keep(seeds.select("host", (F.col("weight") * (1 - damping)).alias("rank")), "host-rank")
+    rank, growth = base, 1.0
+    while growth > tolerance:
+        before = rank.select(F.col("host").alias("_host"), F.col("rank").alias("before")).hint("shuffle_hash")
+        for _ in range(ROUNDS):
+            # Ranks lie by host after each round, so only the edges move, once; no table passes through the driver.
+            sent = edges.join(rank.hint("shuffle_hash"), edges["src"] == rank["host"]).select(
+                F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
+            rank = sent.union(base).groupBy("host").agg(F.greatest(F.sum("rank"), F.lit(LEAST_RANK)).alias("rank"))
+        grown = keep(rank.join(before, F.col("host") == F.col("_host"), "left").select(
+            "host", "rank", (1 - F.coalesce("before", F.lit(0.0)) / F.col("rank")).alias("growth")), "host-rank")
+        growth = grown.agg(F.max("growth")).first()[0] or 0.0
+        rank = grown.select("host", "rank")
     return rank
 
 
@@ -110,19 +121,23 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         F.count_if(F.col("by_rule.verdict") == "block").alias("block"))
     votes = keep(votes, "host-votes")
 
-    def seeds(verdict: str) -> DataFrame:
-        return votes.filter(F.col(verdict) > 0).select("host", F.col(verdict).cast("double").alias("weight"))
-
-    trust = personalised_rank(edges, seeds("allow"))
     # Against the links, each host shares its distrust among those that link to it.
     inward = edges.groupBy("dst").agg(F.sum("share").alias("total"))
     back = edges.join(inward, "dst").select(
         F.col("dst").alias("src"), F.col("src").alias("dst"), (F.col("share") / F.col("total")).alias("share"))
-    distrust = personalised_rank(back, seeds("block"))
-    both = trust.select("host", "rank", F.col("rank").alias("sum")).union(
-        distrust.select("host", -F.col("rank"), "rank")).groupBy("host").agg(
-        F.sum("rank").alias("rank"), F.sum("sum").alias("sum"))
-    scores = both.select("host", (F.col("rank") / F.col("sum")).alias("score"))
+
+    # Trust and distrust spread side by side, over hosts marked with 1 and -1.
+    def marked(sign: int, host: str) -> Column:
+        return F.struct(F.lit(sign).alias("sign"), F.col(host).alias("host")).alias(host)
+
+    def seeds(sign: int, verdict: str) -> DataFrame:
+        return votes.filter(F.col(verdict) > 0).select(marked(sign, "host"), F.col(verdict).cast("double").alias("weight"))
+
+    links = keep(edges.select(marked(1, "src"), marked(1, "dst"), "share").union(
+        back.select(marked(-1, "src"), marked(-1, "dst"), "share")), "host-links")
+    ranks = personalised_rank(links, seeds(1, "allow").union(seeds(-1, "block")))
+    scores = ranks.groupBy("host.host").agg(
+        (F.sum(F.col("host.sign") * F.col("rank")) / F.sum("rank")).alias("score"))
     out = judged.join(scores, "host", "left")
     by_host = F.when(F.col("score") < threshold, "block").otherwise("allow")
     return out.select("page_id", "host", "path", "by_rule.rule",

@@ -79,3 +79,26 @@ def test_urls(spark):
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert verdict in (None, row.verdict), row
     assert hosts.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_ranks_settle_on_long_chains_and_cycles(spark):
+    """Against the solved equations: a chain of 23 hosts, with a cycle that holds its rank for long."""
+    links = [(i, i + 1, 1.0) for i in range(22)] + [(30, 31, 1.0), (31, 30, 0.5), (31, 5, 0.5)]
+    edges = spark.createDataFrame([(f"h{a}", f"h{b}", share) for a, b, share in links], "src string, dst string, share double")
+    seeds = spark.createDataFrame([("h0", 1.0), ("h30", 1000.0)], "host string, weight double")
+    flow, weight = np.zeros((32, 32)), np.zeros(32)
+    for a, b, share in links:
+        flow[b, a] = 0.85 * share
+    weight[[0, 30]] = 0.15, 150
+    expected = np.linalg.solve(np.eye(32) - flow, weight)
+    got = {r.host: r["rank"] for r in hosts.personalised_rank(edges, seeds).collect()}
+    assert got == pytest.approx({f"h{i}": x for i, x in enumerate(expected) if x}, rel=1e-5)
+
+
+def test_distrust_reaches_far_hosts(spark):
+    """Each host links to the next one, and the last of them to a host with blocked pages."""
+    names = [f"far{i}.net" for i in range(14)] + ["b.com"]
+    rows = [(i, f"http://{name}/{'de/' if name == 'b.com' else ''}", f"<a href='http://{after}/'>")
+            for i, (name, after) in enumerate(zip(names, names[1:] + ["b.com"]))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in hosts.judge_urls(pages).collect()} == {"block"}
