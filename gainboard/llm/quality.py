@@ -48,15 +48,16 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The raw model counts all texts. The target model counts those labelled
     ``quality`` 1, in a sample of at most ``most_labels`` labelled documents
     taken by hash of their id. Rare buckets are pulled towards ratio one. The
-    share to keep is that of good labels plus two standard errors, so that
-    chance among the labels costs no good document. Only the bucket counts
+    share to keep is that of good ones among all labelled documents plus two
+    standard errors, so that chance among the labels costs no good document. Only the bucket counts
     reach the driver. Without texts or good labels all ratios are one and
     everything is kept.
     """
     ship_package(docs.sparkSession)
-    sample = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(
-        F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
-    sample = keep(sample, "quality-labels")
+    rated = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(
+        F.min("quality").alias("quality"))
+    labelled, share = rated.agg(F.count(F.lit(1)), F.avg((F.col("quality") == 1).cast("double"))).first()
+    sample = keep(rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels), "quality-labels")
     good = sample.filter("quality = 1").select(F.col("doc_id").alias("_labelled"))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     # The sample is bounded, so it may go to every task.
@@ -66,7 +67,6 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counts.bucket], target[counts.bucket] = counts.raw, counts.target
-    labelled, share = sample.agg(F.count(F.lit(1)), F.avg((F.col("quality") == 1).cast("double"))).first()
     if not raw.sum() or not target.sum():
         return np.zeros(BUCKETS), 1.0
     prior = (raw + 1) / (raw + 1).sum()
