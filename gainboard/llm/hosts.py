@@ -54,13 +54,16 @@ def rule_of(host: Column, path: Column, rules: Sequence[UrlRule] = RULES) -> Col
 def host_edges(pages: DataFrame) -> DataFrame:
     """Weighted edges between hosts, from (``host``, ``html``): ``src``, ``dst``, ``share`` of src's links.
 
-    Absolute links count once each. Every host is also tied to its parent
-    domain both ways, once, since one owner answers for both; hosts that
-    nothing links to still hear from their site that way.
+    Links that name a host count once each, with or without a scheme. Every
+    host is also tied to its parent domain both ways, once, since one owner
+    answers for both; hosts that nothing links to still hear from their site
+    that way.
     """
     links = pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all(
-        "html", F.lit(r"""(?i)href\s*=\s*["']?([a-z]+://[^"'\s>]*)"""), F.lit(1))).alias("url"))
-    linked = links.select("src", url_host(F.col("url")).alias("dst")).filter("src != dst and src != '' and dst != ''")
+        "html", F.lit(r"""(?i)href\s*=\s*["']?((?:[a-z]+:)?//[^"'\s>]*)"""), F.lit(1))).alias("url"))
+    # Without a scheme a link takes that of its page.
+    absolute = F.regexp_replace("url", "^//", "http://")
+    linked = links.select("src", url_host(absolute).alias("dst")).filter("src != dst and src != '' and dst != ''")
     linked = linked.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     known = pages.select("host").union(linked.select("dst")).distinct()
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)

@@ -102,3 +102,9 @@ def test_distrust_reaches_far_hosts(spark):
             for i, (name, after) in enumerate(zip(names, names[1:] + ["b.com"]))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.verdict for r in hosts.judge_urls(pages).collect()} == {"block"}
+
+
+def test_links_without_a_scheme_are_edges(spark):
+    html = "<a href='//B.com/x'>b</a> <a href=//c.com?u=http://d.com/>c</a> <a href='HTTP://b.com'>b</a> <a href='/e.com//f.com'>e</a>"
+    edges = hosts.host_edges(spark.createDataFrame([("a.com", html)], "host string, html string")).collect()
+    assert {(r.src, r.dst): r.share for r in edges} == pytest.approx({("a.com", "b.com"): 2 / 3, ("a.com", "c.com"): 1 / 3})
