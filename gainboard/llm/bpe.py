@@ -92,7 +92,8 @@ def encode(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids",
         ids = [np.array(encode_text(encoding, text.as_py() or ""), np.int32) for text in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
-    return docs.withColumn(ids_col, to_ids(F.col(text_col)))
+    # Marked so that Spark runs it once, however many columns are made from the ids.
+    return docs.withColumn(ids_col, to_ids.asNondeterministic()(F.col(text_col)))
 
 
 def decode(tokens: DataFrame, ids_col: str = "token_ids", bytes_col: str = "decoded",

@@ -7,7 +7,8 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gainboard.llm import bpe, hosts, minhash, mixing, pages, quality, quantised, repeats, secrets, vantage
+from gainboard.llm import (bpe, hosts, minhash, mixing, pages, periodic, quality, quantised, repeats, secrets, vantage,
+                           voting, whitening)
 from gainboard.llm.storage import read_collection
 from gainboard.session import fresh_folder
 
@@ -82,3 +83,44 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
     mix = mixing.mix_sources(read_collection(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the weighed votes of all quality rules keep."""
+    return voting.judge_quality(read_collection(spark, data_dir, "documents"))
+
+
+def component_scores(vectors: DataFrame) -> DataFrame:
+    """Whitened vectors of ``vec_id`` and ``embedding``, one row per vector and component.
+
+    Beside them stand the share of variance that the component explains, the
+    number of vectors, how far whitened rows are from unit covariance, and each
+    vector's ``deviation``: the sum over its entries of (n * entry - total)
+    squared. With whole numbers that is exact, or NULL beyond 64 bits.
+    """
+    rows, fit = whitening.whiten(vectors)
+    entry = rows.schema["vector"].dataType.elementType
+    totals = F.lit(fit.sums or None).cast(f"array<{entry.simpleString()}>")
+    apart = F.transform(F.arrays_zip("vector", totals.alias("total")),
+                        lambda e: F.try_subtract(F.try_multiply(e["vector"], F.lit(fit.n).cast(entry)), e["total"]))
+    deviation = F.aggregate(apart, F.lit(0).cast(entry), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    scores = rows.select("vec_id", deviation.cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return scores.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+                         F.get(F.lit(fit.explained or None).cast("array<double>"), F.col("at")).alias("explained"),
+                         F.lit(fit.identity_error).alias("identity_error"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """How often each document repeats a phrase over and over, its strongest run, and digests of all runs and of what is left.
+
+    The strongest run has the most periods; ties go to the first, then to the shorter period.
+    """
+    found = periodic.collapse_runs(docs)
+    strongest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("periods"), r["start"].alias("start"), r["period"].alias("period"),
+        r["length"].alias("length"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), strongest.alias("top"),
+                         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length div top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
