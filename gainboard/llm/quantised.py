@@ -17,12 +17,15 @@ from gainboard.llm.vectors import unit, unpack, usable_vectors
 # Vectors that the lists and codes are fitted on, at most.
 SAMPLE = 20_000
 SUBSPACES, CODES = 8, 256
+# Classes per list on average, and lists at most.
+LIST_SIZE, MOST_LISTS = 256, 4096
 CELL = 2048
 CELL_KEY = ["key", "cell_a", "cell_b"]
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (np.sum(centres * centres, axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    norms = np.sum(centres * centres, axis=1)
+    return np.concatenate([(norms - 2 * points[i:i + CELL] @ centres.T).argmin(axis=1) for i in range(0, len(points), CELL)])
 
 
 def fit_centres(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -56,15 +59,20 @@ class Quantiser:
         error = sum(((part - book[code]) ** 2).sum(axis=1) for part, book, code in zip(parts, self.books, codes.T))
         return codes, np.sqrt(error)
 
-    def probes(self, points: np.ndarray, home: np.ndarray, radius: float) -> np.ndarray:
+    def probes(self, points: np.ndarray, home: np.ndarray, radius: float, most: int | None) -> np.ndarray:
         """Which lists can hold a vector within ``radius`` of each point, as a matrix of booleans.
 
         Such a vector lies on its own centre's side of the plane half way to
         the point's centre, so the point is at most ``radius`` from that plane.
+        Of these lists only the ``most`` nearest ones are taken.
         """
-        distance = np.sum(self.centres ** 2, axis=1) - 2 * points @ self.centres.T
-        between = np.sqrt(((self.centres[:, None] - self.centres) ** 2).sum(axis=2))[home]
-        return distance - distance[np.arange(len(points)), home][:, None] <= 2 * between * radius + 1e-9
+        norms = np.sum(self.centres ** 2, axis=1)
+        distance = norms - 2 * points @ self.centres.T
+        between = norms[home][:, None] + norms - 2 * self.centres[home] @ self.centres.T
+        reached = distance - distance[np.arange(len(points)), home][:, None] <= 2 * np.sqrt(np.maximum(between, 0)) * radius + 1e-9
+        if most and most < len(norms):
+            reached &= distance <= np.partition(distance, most - 1, axis=1)[:, most - 1:most]
+        return reached
 
     def tables(self, point: np.ndarray, home: int) -> list[np.ndarray]:
         """Squared distances from a point to every code of a list, by subspace."""
@@ -72,7 +80,7 @@ class Quantiser:
                 for part, book in zip(np.array_split(point - self.centres[home], SUBSPACES), self.books)]
 
 
-def _listed(quantiser: Quantiser, radius: float):
+def _listed(quantiser: Quantiser, radius: float, probes: int | None):
     """Every vector in its own list with its code, and as a visitor in the lists that it probes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +89,7 @@ def _listed(quantiser: Quantiser, radius: float):
                 points = unit(unpack(part.column("vector").to_pylist()))
                 home = _nearest(points, quantiser.centres)
                 codes, error = quantiser.encode(points, home)
-                probed = quantiser.probes(points, home, radius)
+                probed = quantiser.probes(points, home, radius, probes)
                 probed[np.arange(len(home)), home] = True
                 row, where = np.nonzero(probed)
                 labels = part.column("label").to_numpy().astype(np.int64)
@@ -131,7 +139,7 @@ def _links_in_cell(quantiser: Quantiser, similarity: float):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           label_col: str | None = "label", similarity: float = 0.98, slack: float = 1.0) -> DataFrame:
+                           label_col: str | None = "label", similarity: float = 0.98, probes: int | None = 4) -> DataFrame:
     """Groups of vectors with equal labels that are linked by a cosine of ``similarity`` or more.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked
@@ -141,11 +149,12 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     nothing. Other columns are ignored. Vectors have one length.
 
     Equal vectors are one class from the start. The lists and codes are fitted
-    on at most ``SAMPLE`` classes taken by hash, and every class is indexed. A
-    vector is looked for in all lists that can hold a link, table distances
-    leave out what the known coding error rules out, and exact cosines decide,
-    so no link is lost. ``slack`` below one probes only lists whose border is
-    that much nearer: fewer lists, at the risk of losing links across borders.
+    on at most ``SAMPLE`` classes taken by hash, and every class is indexed. The
+    number of lists grows with the table, so a list keeps its size up to about
+    a million classes. A vector is looked for in the ``probes`` nearest lists
+    that can hold a link; table distances leave out what the known coding error
+    rules out, and exact cosines decide. Links to vectors in farther lists are
+    lost; with ``probes`` None all lists that can hold one are taken and none is.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"))
     usable = keep(usable_vectors(vectors, id_col, vector_col, label_col).filter(
@@ -156,10 +165,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     none = F.lit(0).cast("long")
     if sample.empty:
         return rows.select("vec_id", none.alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lists = int(np.clip(np.sqrt(classes.count()) / 4, 1, 1024))
+    lists = int(np.clip(classes.count() / LIST_SIZE, 1, MOST_LISTS))
     quantiser = Quantiser.fit(unit(unpack(sample["vector"].tolist())), lists)
     listed = classes.mapInArrow(
-        _listed(quantiser, slack * np.sqrt(2 - 2 * similarity)), "key long, list long, vec_id long, n long, "
+        _listed(quantiser, np.sqrt(2 - 2 * similarity), probes), "key long, list long, vec_id long, n long, "
         "at_home boolean, vector binary, code binary, error double")
     found = keep(pair_blocks(keep(listed, "quantised-lists"), "key", "vec_id", CELL).groupBy(*CELL_KEY).applyInPandas(
         _links_in_cell(quantiser, similarity), "a long, b long, n_links long"), "quantised-links")

@@ -44,7 +44,9 @@ def test_neighbours_match_brute_force(spark, rows, shard, monkeypatch):
 @pytest.mark.parametrize("cell", [2048, 16])
 def test_vector_links_match_brute_force(spark, rows, cell, monkeypatch):
     monkeypatch.setattr(quantised, "CELL", cell)
-    got = {r.vec_id: r for r in quantised.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    monkeypatch.setattr(quantised, "LIST_SIZE", 20)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = {r.vec_id: r for r in quantised.near_duplicate_vectors(frame, probes=None).collect()}
     ids, labels, cosine = cosines(rows)
     linked = {i: [ids[b] for b in range(len(ids)) if b != a and labels[a] is not None and labels[a] == labels[b]
                   and cosine[a, b] >= 0.98] for a, i in enumerate(ids)}
@@ -58,6 +60,13 @@ def test_vector_links_match_brute_force(spark, rows, cell, monkeypatch):
         assert row.component_id == min(reached) and row.kept == (i == min(reached))
 
 
+def test_few_lists_find_most_links(spark, rows, monkeypatch):
+    monkeypatch.setattr(quantised, "LIST_SIZE", 20)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    every, few = (sum(r.n_links for r in quantised.near_duplicate_vectors(frame, probes=n).collect()) for n in (None, 4))
+    assert 0.9 * every <= few <= every
+
+
 def test_empty_vector_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vantage.nearest_neighbours(none, none).count() == 0
