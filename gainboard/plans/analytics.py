@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.timefmt import utc_day
 from gainboard.operators.gains import all_family_rows, series_gains
+from gainboard.operators.membership import attach_memberships, membership_spans
 from gainboard.operators.players import attach_players
 from gainboard.operators.reshape import order_report
 from gainboard.operators.series import latest_rows, series_period_gains, series_steps
 from gainboard.operators.timeline import daily_account_totals, daily_family_hours, score_timeline
 from gainboard.operators.topk import top_k_per_group
 from gainboard.plans.common import tables
+from gainboard.plans.jobs import ingest_batch, load_roster_batch, working_store
+from gainboard.sources.documents import load_roster_documents, load_snapshot_documents
+from gainboard.sources.tables import table_path
 
 SERIES = ["player_id", "family", "metric"]
 WINDOW_FROM = datetime(2026, 3, 16, tzinfo=timezone.utc)
@@ -85,6 +89,29 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gains(spark, data_dir).groupBy("family", "metric").agg(active.alias("active_players"))
 
 
+def gains_by_team_at_the_time(facts: dict[str, DataFrame], players: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Gains per competition, team and metric, each credited to the team its player was on when it was stored.
+
+    A row counts in every competition whose latest list at that time holds its
+    player. Rows without a store time or a metric count nowhere.
+    """
+    rows = all_family_rows(facts).filter(F.col("metric").isNotNull()).select("id", *SERIES, "reading", "created_date")
+    steps = series_steps(rows, SERIES, ["reading"]).select(*SERIES, "created_date", "delta_reading")
+    named = steps.join(players.select(F.col("id").alias("player_id"), "rsn"), "player_id")
+    return attach_memberships(named, membership_spans(rosters)).groupBy("competition_id", "team", "family", "metric").agg(
+        F.countDistinct("player_id").alias("n_players"), F.sum("delta_reading").cast("bigint").alias("gain"))
+
+
+def team_gains_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team gains over the stored history and all landed documents, as teams were made up at each moment."""
+    store = working_store(spark, data_dir, "team-gains")
+    rosters = load_roster_documents(spark, table_path(data_dir, "roster_docs"))
+    load_roster_batch(store, rosters)
+    ingest_batch(store, load_snapshot_documents(spark, table_path(data_dir, "snapshot_docs")))
+    facts = {name: store.read(name) for name in ("skilling", "bossing", "clues")}
+    return gains_by_team_at_the_time(facts, store.read("players"), rosters)
+
+
 def player_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and UTC day with stored rows: the efficiency scores (ehp,
     ehb, ehc) and the account totals as they stood at the end of that day,

@@ -17,19 +17,22 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gainboard.operators.gains import all_family_rows
 from gainboard.operators.ingest import FACT_BUILDERS
 from gainboard.operators.players import resolve_player_ids
 from gainboard.operators.roster import dedupe_roster, flatten_roster, register_new_players
+from gainboard.operators.summary import SERIES, gains_of, merge_summaries, summarise_series
 from gainboard.plans.common import reports_dir
 from gainboard.plans.reports import (BOSSING_REPORT, CLUES_REPORT, EVENT_SKILLS_REPORT, SKILLING_REPORT,
                                      build_stats_report, build_wide_report, efficiency_from_latest,
                                      family_latest, spec_latest)
-from gainboard.schemas import STORED_TABLES
+from gainboard.schemas import FAMILIES, SNAPSHOT_DOCS, STORED_TABLES
 from gainboard.session import fresh_folder
 from gainboard.sources.documents import (distinct_documents, load_roster_documents,
                                          load_snapshot_documents, parse_snapshot_documents,
                                          split_failed_documents, stamped)
-from gainboard.sources.store import INGESTED, QUARANTINE, ROSTER_REJECTS, Store, publish_report, read_report
+from gainboard.sources.store import (GAIN_SUMMARIES, INGESTED, QUARANTINE, ROSTER_REJECTS, WAITING, Store,
+                                     publish_report, read_report)
 from gainboard.sources.tables import read_table, table_path
 
 REPORT_NAMES = ("stats_report", "skilling_report", "bossing_report", "clues_report",
@@ -37,6 +40,9 @@ REPORT_NAMES = ("stats_report", "skilling_report", "bossing_report", "clues_repo
 INGEST_TARGETS = ("skilling", "bossing", "clues", "stats")
 
 
+# Players named in a filter on the stored history at most; beyond that a join picks their rows.
+MOST_LISTED = 1000
+
 log = logging.getLogger(__name__)
 
 
@@ -98,36 +104,99 @@ def run_roster_load(store: Store, roster_path: str, competition_id: int | None =
 # ----------------------------------------------------------------------------
 # Snapshot ingest
 
-def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest") -> dict[str, int]:
+def due_documents(store: Store, players: DataFrame) -> DataFrame:
+    """Waiting documents whose name has been registered since; each one once."""
+    ingested = store.read(INGESTED).filter(F.col("outcome") == "ingested").select("doc_id")
+    due = store.read(WAITING).join(players.select("rsn"), "rsn", "left_semi").join(ingested, "doc_id", "left_anti")
+    return due.select(*SNAPSHOT_DOCS.fieldNames())
+
+
+def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest", park: bool = False,
+                 with_gains: bool = False) -> dict[str, int]:
     """Ingest landed documents as one batch; returns rows appended per target.
 
     Documents recorded by earlier batches are skipped; only the ledger entries
     within the batch's range of document ids are read to find them.  Usable documents of
     stored names become fact rows; unusable ones go to the quarantine with
-    their reason; documents of names not stored yet are left for a later run.
-    The parsed documents are persisted once and feed the four table writes.
+    their reason; documents of names not stored yet are left for a later run,
+    or with ``park`` wait in the store.  Documents that waited for a name
+    registered since come in with any batch.  ``with_gains`` also brings the
+    summaries of the touched series up to date.
+    The parsed documents are persisted once and feed all table writes.
     """
     store.ensure(STORED_TABLES)
+    players = store.read("players")
     ids = snapshot_docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
     seen = store.read(INGESTED).select("doc_id").filter(F.col("doc_id").between(ids["low"], ids["high"]))
     fresh = distinct_documents(snapshot_docs).join(seen, "doc_id", "left_anti")
+    if store.owns(WAITING):
+        fresh = fresh.select(*SNAPSHOT_DOCS.fieldNames()).unionByName(due_documents(store, players))
     parsed = parse_snapshot_documents(fresh).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, rejected = split_failed_documents(parsed)
-        usable = stamped(resolve_player_ids(valid, store.read("players")))
+        usable = stamped(resolve_player_ids(valid, players))
         rejected = rejected.select("doc_id", "rsn", "fetched_at", "reason", "payload")
-        ledger = (usable.select("doc_id", F.lit("ingested").alias("outcome"))
-                        .unionByName(rejected.select("doc_id", F.col("reason").alias("outcome"))))
+        ledger = (usable.select("doc_id", F.lit("ingested").alias("outcome"), "rsn")
+                        .unionByName(rejected.select("doc_id", F.col("reason").alias("outcome"), "rsn")))
+        facts = {name: FACT_BUILDERS[name](usable) for name in INGEST_TARGETS}
+        if with_gains:
+            start_gains(store)
         with store.batch(kind) as batch_id:
-            for name in INGEST_TARGETS:
-                store.write_batch(name, FACT_BUILDERS[name](usable), batch_id)
+            for name, rows in facts.items():
+                store.write_batch(name, rows, batch_id)
             store.write_batch(QUARANTINE, rejected, batch_id)
+            if park:
+                unknown = valid.join(players.select("rsn"), "rsn", "left_anti")
+                store.write_batch(WAITING, unknown, batch_id)
+                ledger = ledger.unionByName(unknown.select("doc_id", F.lit("waiting").alias("outcome"), "rsn"))
+            if with_gains:
+                store.write_batch(GAIN_SUMMARIES, updated_summaries(store, facts), batch_id)
+            # Last, since Spark refreshes persisted rows that depend on a table written to.
             store.write_batch(INGESTED, ledger, batch_id)
     finally:
         parsed.unpersist()
     return {name: store.batch_rows(name, batch_id).count() for name in (*INGEST_TARGETS, QUARANTINE)}
 
 
+# ----------------------------------------------------------------------------
+# Gains kept up to date
+
+def stored_facts(store: Store) -> dict[str, DataFrame]:
+    return {family.table: store.read(family.table) for family in FAMILIES}
+
+
+def start_gains(store: Store) -> None:
+    """Summarise the whole stored history, unless the store keeps summaries already."""
+    if not store.owns(GAIN_SUMMARIES):
+        with store.batch("gains") as batch_id:
+            store.write_batch(GAIN_SUMMARIES, summarise_series(all_family_rows(stored_facts(store))), batch_id)
+
+
+def current_summaries(store: Store) -> DataFrame:
+    """The newest summary of each series: rows are only ever added, so it is the one that counts most."""
+    newest = F.max_by("stretches", "n_rows").alias("stretches")
+    return store.read(GAIN_SUMMARIES).groupBy(*SERIES).agg(F.max("n_rows").alias("n_rows"), newest)
+
+
+def updated_summaries(store: Store, facts: dict[str, DataFrame]) -> DataFrame:
+    """New summaries of the series that ``facts``, rows about to be stored, belong to.
+
+    The history is read only for series where a late row or a late gap falls
+    between rows of the other kind, and of their players alone.
+    """
+    new_rows = all_family_rows(facts)
+    merged = merge_summaries(current_summaries(store), summarise_series(new_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    unclear = merged.filter("unclear").select(*SERIES)
+    clear = merged.filter("not unclear").drop("unclear")
+    players = [row["player_id"] for row in unclear.select("player_id").distinct().limit(MOST_LISTED + 1).collect()]
+    if not players:
+        return clear
+    rows = all_family_rows(stored_facts(store)).unionByName(new_rows)
+    if len(players) <= MOST_LISTED:
+        rows = rows.filter(F.col("player_id").isin(players))
+    return clear.unionByName(summarise_series(rows.join(unclear, list(SERIES), "left_semi")))
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int], key: str = "table_name") -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"{key} string, n_rows bigint")
 
@@ -226,6 +295,17 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(working_store(spark, data_dir), table_path(data_dir, "snapshot_docs"))
 
 
+def incremental_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All gains after landed documents came in week by week, from summaries that each batch updates."""
+    store = working_store(spark, data_dir, "gains-store")
+    docs = load_snapshot_documents(spark, table_path(data_dir, "snapshot_docs"))
+    start_gains(store)
+    week = F.date_trunc("week", "fetched_at")
+    for row in docs.select(week.alias("week")).distinct().orderBy("week").collect():
+        ingest_batch(store, docs.filter(week == F.lit(row["week"])), with_gains=True)
+    return gains_of(current_summaries(store))
+
+
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir)
     return run_refresh_all(store, table_path(data_dir, "roster_docs"), table_path(data_dir, "snapshot_docs"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.labels import simple_lower
 from gainboard.operators import roster as ops
+from gainboard.operators.membership import membership_spans
 from gainboard.plans.jobs import load_roster_batch, working_store
 from gainboard.sources.documents import load_roster_documents
 from gainboard.sources.tables import read_table, table_path
@@ -42,6 +43,11 @@ def latest_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.select("competition_id", "doc_id", "rsn", "f.team", "f.build", "f.pos")
 
 
+def roster_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was on which team of each competition, from when to when."""
+    return membership_spans(_roster(spark, data_dir))
+
+
 def roster_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, distinct names and first-time names of every successful fetch."""
     docs = _roster(spark, data_dir).filter(F.col("participations").isNotNull())

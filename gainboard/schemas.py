@@ -64,6 +64,13 @@ SNAPSHOT_PAYLOAD = _struct(
     (CORRUPT_FIELD, S),
 )
 
+# The running summary of a series (see ``operators.summary``).
+PLACE = T.StructType([T.StructField("untimed", T.BooleanType()), T.StructField("at", TS), T.StructField("id", L)])
+GAIN_SUMMARY = _struct(
+    ("player_id", L), ("family", S), ("metric", S), ("n_rows", L),
+    ("stretches", T.ArrayType(_struct(("first", PLACE), ("last", PLACE), ("known", T.BooleanType()),
+                                      ("opening", L), ("closing", L)))))
+
 ALL_SCHEMAS = dict(STORED_TABLES, rates=RATES, roster_docs=ROSTER_DOCS, snapshot_docs=SNAPSHOT_DOCS)
 
 

@@ -56,6 +56,8 @@ def parse_snapshot_documents(docs: DataFrame) -> DataFrame:
     (snapshot time, NULL when absent or unparsable) and ``reason`` (NULL for
     a usable document, else the quarantine reason).
     """
+    # A name may stand twice in an object; that is still valid JSON.
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.from_json(F.col("payload"), SNAPSHOT_PAYLOAD,
                          {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE",
                           "allowSingleQuotes": "false"})

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gainboard.schemas import ALL_SCHEMAS, STORED_TABLES
+from gainboard.schemas import ALL_SCHEMAS, GAIN_SUMMARY, SNAPSHOT_DOCS, STORED_TABLES
 from gainboard.sources.tables import read_table, table_path
 
 BATCH = "batch_id"
@@ -37,8 +37,14 @@ INGESTED = "ingested_docs"
 QUARANTINE = "quarantine"
 ROSTER_REJECTS = "roster_rejects"
 BATCHES = "batches"
+WAITING = "waiting_docs"
+GAIN_SUMMARIES = "gain_summaries"
 BOOK_SCHEMAS = {
-    INGESTED: T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("outcome", T.StringType())]),
+    INGESTED: T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("outcome", T.StringType()),
+                            T.StructField("rsn", T.StringType())]),
+    # Usable documents of names that no roster has listed yet.
+    WAITING: SNAPSHOT_DOCS,
+    GAIN_SUMMARIES: GAIN_SUMMARY,
     QUARANTINE: T.StructType([
         T.StructField("doc_id", T.LongType()), T.StructField("rsn", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()), T.StructField("reason", T.StringType()),

@@ -24,6 +24,13 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def save_table(df, folder: str, name: str) -> None:
+    """Write a table as the single file that ``duck_rows`` reads."""
+    df.coalesce(1).write.parquet(f"{folder}/written/{name}")
+    part = next(f for f in os.listdir(f"{folder}/written/{name}") if f.endswith(".parquet"))
+    os.symlink(f"{folder}/written/{name}/{part}", f"{folder}/{name}.parquet")
+
+
 def norm(v):
     """Plain comparable values: instants as UTC epoch micros, rows as dicts."""
     if v is None:

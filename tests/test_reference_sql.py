@@ -56,6 +56,7 @@ QUERIES = {
     "register_new_players": roster.register_new_players,
     "roster_count": jobs.roster_count,
     "latest_roster": roster.latest_roster,
+    "roster_membership": roster.roster_membership,
     "roster_growth": roster.roster_growth,
     "roster_team_conflicts": roster.roster_team_conflicts,
     "case_variant_names": roster.case_variant_names,
@@ -68,8 +69,12 @@ QUERIES = {
 }
 
 
+# SQL over a store's tables, compared in the tests of those jobs.
+OVER_STORES = {"team_gains_at_the_time"}
+
+
 def test_every_sql_file_has_a_query():
-    assert set(available()) <= set(QUERIES)
+    assert set(available()) <= set(QUERIES) | OVER_STORES
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
