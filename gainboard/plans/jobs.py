@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gainboard.functions.timefmt import utc_day
 from gainboard.operators.gains import all_family_rows
 from gainboard.operators.ingest import FACT_BUILDERS
 from gainboard.operators.players import resolve_player_ids
@@ -112,7 +113,7 @@ def due_documents(store: Store, players: DataFrame) -> DataFrame:
 
 
 def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest", park: bool = False,
-                 with_gains: bool = False) -> dict[str, int]:
+                 with_gains: bool = False, by_day: bool = False) -> dict[str, int]:
     """Ingest landed documents as one batch; returns rows appended per target.
 
     Documents recorded by earlier batches are skipped; only the ledger entries
@@ -121,7 +122,8 @@ def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest", p
     their reason; documents of names not stored yet are left for a later run,
     or with ``park`` wait in the store.  Documents that waited for a name
     registered since come in with any batch.  ``with_gains`` also brings the
-    summaries of the touched series up to date.
+    summaries of the touched series up to date.  ``by_day`` files the fact rows
+    as one batch per UTC day, for documents of many days at once.
     The parsed documents are persisted once and feed all table writes.
     """
     store.ensure(STORED_TABLES)
@@ -143,7 +145,7 @@ def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest", p
             start_gains(store)
         with store.batch(kind) as batch_id:
             for name, rows in facts.items():
-                store.write_batch(name, rows, batch_id)
+                store.write_batch(name, rows, batch_id, utc_day("created_date").cast("string") if by_day else None)
             store.write_batch(QUARANTINE, rejected, batch_id)
             if park:
                 unknown = valid.join(players.select("rsn"), "rsn", "left_anti")

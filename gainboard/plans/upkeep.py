@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gainboard.operators.series import series_steps
 from gainboard.plans.common import tables
+from gainboard.plans.jobs import ingest_batch, working_store
 from gainboard.schemas import FACT_TABLES
 from gainboard.session import fresh_folder
+from gainboard.sources.documents import load_snapshot_documents
 from gainboard.sources.tables import read_table, table_path
 
 # Metric column of each fact table, and the readings that reports are built from.
@@ -62,3 +64,15 @@ def compact_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the stored history into a new folder; the given one stays as it is."""
     return compact_tables(spark, data_dir, fresh_folder(spark, "compacted"))
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the landed documents day by day, then merge all batches; returns batches and rows before and after."""
+    store = working_store(spark, data_dir, "compacted-store")
+    ingest_batch(store, load_snapshot_documents(spark, table_path(data_dir, "snapshot_docs")), by_day=True)
+    before = store.batch_counts(FACT_TABLES)
+    store.compact()
+    after = store.batch_counts(FACT_TABLES)
+    return before.toDF("table_name", "n_batches_before", "n_rows_before").join(
+        after.toDF("table_name", "n_batches_after", "n_rows_after"), "table_name").select(
+        "table_name", "n_batches_before", "n_batches_after", "n_rows_before", "n_rows_after")

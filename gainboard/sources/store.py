@@ -9,6 +9,12 @@ A job that writes several tables does so inside ``Store.batch``: its rows
 become visible together once the job has finished.  What a stopped job left
 behind is never read, so running the job again starts from a clean state.
 
+Every ingest adds a batch, and many small ones make reading slow.  ``compact``
+writes all rows of all tables as one batch each to a new folder and then makes
+that the current one, in a single step.  Readers that began before keep their
+files; the old folder may be removed once they are done.  Like any job that
+writes, it must be the only one at that time.
+
 Reports are written to a new folder each time and then named the current one.
 Readers of an earlier result keep their files, and a failed write changes
 nothing.  Nothing here deletes old versions.
@@ -20,9 +26,10 @@ import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +63,16 @@ BOOK_SCHEMAS = {
 }
 
 
+# The list of folders that compactions have written.
+COMPACTED = "compactions"
+# Between a batch's own id and that of its part.
+PART_MARK = "@"
+
+
+def _whole(batch: Column) -> Column:
+    return F.substring_index(batch, PART_MARK, 1)
+
+
 def _schema(name: str) -> T.StructType:
     return BOOK_SCHEMAS.get(name) or ALL_SCHEMAS[name]
 
@@ -73,8 +90,16 @@ class Store:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
 
+    def _compacted(self) -> str | None:
+        """The folder that the latest compaction wrote, if there was one."""
+        try:
+            found = self.spark.read.schema("folder string, turn bigint").parquet(f"{self.root}/{COMPACTED}")
+        except AnalysisException:
+            return None
+        return found.agg(F.max_by("folder", "turn")).first()[0]
+
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return table_path(self._compacted() or self.root, name)
 
     def _found(self, path: str, name: str) -> bool:
         try:
@@ -88,7 +113,8 @@ class Store:
         return self._found(self.path(name), name)
 
     def in_base(self, name: str) -> bool:
-        return bool(self.base) and self._found(table_path(self.base, name), name)
+        # A compaction takes the base rows along.
+        return bool(self.base) and not self._compacted() and self._found(table_path(self.base, name), name)
 
     def exists(self, name: str) -> bool:
         return self.owns(name) or self.in_base(name)
@@ -130,7 +156,7 @@ class Store:
             # A plain file (no batch folders) counts as the base batch.
             batch = F.coalesce(F.col(BATCH), F.lit(BASE_BATCH))
             if hidden := self.unfinished_batches():
-                own = own.filter(F.col(BATCH).isNull() | ~F.col(BATCH).isin(hidden))
+                own = own.filter(F.col(BATCH).isNull() | ~_whole(F.col(BATCH)).isin(hidden))
             parts.append(own.select(*schema.fieldNames(), batch.alias(BATCH)))
         if not parts:
             return self.spark.createDataFrame([], with_batch)
@@ -143,11 +169,15 @@ class Store:
         """The table with its fixed columns only."""
         return self.read_batches(name).drop(BATCH)
 
-    def write_batch(self, name: str, rows: DataFrame, batch_id: str) -> None:
-        """Write ``rows`` as batch ``batch_id``, replacing that batch if present."""
+    def write_batch(self, name: str, rows: DataFrame, batch_id: str, part: Column | None = None) -> None:
+        """Write ``rows`` as batch ``batch_id``, replacing that batch if present.
+
+        ``part`` splits it into batches of their own, which still show together.
+        """
         schema = _schema(name)
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (out.withColumn(BATCH, F.lit(batch_id))
+        batch = F.lit(batch_id) if part is None else F.concat_ws(PART_MARK, F.lit(batch_id), part)
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], batch.alias(BATCH))
+        (out
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH).parquet(self.path(name)))
 
@@ -166,7 +196,28 @@ class Store:
         return created
 
     def batch_rows(self, name: str, batch_id: str) -> DataFrame:
-        return self.read_batches(name).filter(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+        return self.read_batches(name).filter(_whole(F.col(BATCH)) == F.lit(batch_id)).drop(BATCH)
+
+    def batch_counts(self, names: Iterable[str]) -> DataFrame:
+        """(table_name, n_batches, n_rows) as a reader finds them."""
+        parts = [self.read_batches(name).agg(F.countDistinct(BATCH).alias("n_batches"), F.count(F.lit(1)).alias("n_rows"))
+                 .select(F.lit(name).alias("table_name"), "n_batches", "n_rows") for name in names]
+        return reduce(DataFrame.unionByName, parts)
+
+    def compact(self) -> bool:
+        """Make all batches of every table one; returns whether there was anything to do."""
+        names = [name for name in (*STORED_TABLES, *BOOK_SCHEMAS) if name != BATCHES and self.exists(name)]
+        if self.batch_counts(names).filter("n_batches > 1").isEmpty():
+            return False
+        turn = time.time_ns()
+        folder = f"{self.root}/compacted-{turn:020d}-{uuid.uuid4().hex[:8]}"
+        fresh = Store(self.spark, folder)
+        for name in names:
+            fresh.write_batch(name, self.read(name), f"compacted-{turn}")
+        # From here on, readers and writers use the new folder.
+        self.spark.range(0, 1, 1, 1).select(F.lit(folder).alias("folder"), F.lit(turn).alias("turn")).write.mode(
+            "append").parquet(f"{self.root}/{COMPACTED}")
+        return True
 
     def seed(self, history: str, names: Iterable[str] = STORED_TABLES) -> None:
         """Copy tables that the store does not hold yet from the folder ``history``."""

@@ -4,6 +4,8 @@ from gainboard.streaming.boards import (start_ingest_volume, start_latest_readin
                                         stream_latest_readings)
 from gainboard.streaming.ingest import (start_roster_stream, start_snapshot_stream, stream_ingest,
                                         stream_refresh, stream_roster)
+from gainboard.streaming.landing import start_landing_streams, stream_landing
 
 __all__ = ["start_ingest_volume", "start_latest_readings", "stream_ingest_volume", "stream_latest_readings",
-           "start_roster_stream", "start_snapshot_stream", "stream_ingest", "stream_refresh", "stream_roster"]
+           "start_roster_stream", "start_snapshot_stream", "stream_ingest", "stream_refresh", "stream_roster",
+           "start_landing_streams", "stream_landing"]

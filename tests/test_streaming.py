@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gainboard.plans.jobs import ingest_batch, load_roster_batch
 from gainboard.session import DISK_STATE_STORE, STATE_STORE_KEY
-from gainboard.sources.documents import load_roster_documents, load_snapshot_documents
+from gainboard.operators.players import ids_by_name
+from gainboard.sources.documents import load_roster_documents, load_snapshot_documents, parse_snapshot_documents
 from gainboard.sources.store import Store, read_report
 from gainboard.sources.tables import table_path
-from gainboard.streaming import (start_ingest_volume, start_latest_readings, start_roster_stream,
+from gainboard.streaming import (start_ingest_volume, start_landing_streams, start_latest_readings, start_roster_stream,
                                  start_snapshot_stream)
 from gainboard.streaming.boards import ingest_volume, latest_readings
 from gainboard.streaming.ingest import stream_totals
+from gainboard.streaming.landing import landing_report
 
 
 def _land(df, folder: str, parts: int, start: int = 0) -> None:
@@ -49,6 +52,41 @@ def test_ingest_stream_equals_batch_across_restart(spark, sf001, scratch_dir):
         assert sorted(streamed.read(table).collect()) == sorted(batch.read(table).collect())
 
 
+def test_documents_wait_for_their_names(spark, sf0001, scratch_dir):
+    """Snapshots and rosters land in turns and the streams restart; the result is that of one batch load each."""
+    docs = load_snapshot_documents(spark, table_path(sf0001, "snapshot_docs"))
+    rosters = load_roster_documents(spark, table_path(sf0001, "roster_docs"))
+    snapshots, lists = os.path.join(scratch_dir, "snapshots"), os.path.join(scratch_dir, "rosters")
+    cut, last = docs.agg(F.expr("percentile(doc_id, 0.7)")).first()[0], rosters.agg(F.max("doc_id")).first()[0]
+    landed = Store(spark, os.path.join(scratch_dir, "landed"), base=sf0001)
+
+    def run():
+        for query in start_landing_streams(spark, lists + "/*", snapshots + "/*", landed, os.path.join(scratch_dir, "ckpt")):
+            _run(query)
+    # No roster but the empty one of a failed fetch has landed yet.
+    _land(docs.filter(F.col("doc_id") < cut), snapshots, 2)
+    _land(rosters.filter(F.col("doc_id") == last).withColumn("participations", F.lit(None).cast(rosters.schema["participations"].dataType)), lists, 1)
+    run()
+    waiting = landing_report(landed).filter("player_id is null")
+    assert waiting.count() > 0 and waiting.agg(F.sum("n_skilling")).first()[0] == 0
+    _land(docs.filter(F.col("doc_id") >= cut).unionByName(docs.limit(9)), snapshots, 1, start=2)
+    _land(rosters, lists, 2, start=1)
+    run()
+
+    batch = Store(spark, os.path.join(scratch_dir, "batch"), base=sf0001)
+    load_roster_batch(batch, rosters)
+    ingest_batch(batch, docs)
+    for table in ("players", "skilling", "bossing", "clues", "stats"):
+        assert sorted(map(repr, landed.read(table).collect())) == sorted(map(repr, batch.read(table).collect())), table
+    ids = {r.rsn: r.player_id for r in ids_by_name(batch.read("players")).collect()}
+    names = {}
+    for row in parse_snapshot_documents(docs).filter("reason is null").select("rsn", "doc_id").collect():
+        names.setdefault(row.rsn, set()).add(row.doc_id)
+    rows = Counter(r.player_id for r in batch.read_batches("stats").filter("batch_id != 'base'").collect())
+    got = {r.rsn: (r.player_id, r.n_documents, r.n_stats) for r in landing_report(landed).collect()}
+    assert got == {name: (ids.get(name), len(found), rows.get(ids.get(name), 0)) for name, found in names.items()}
+
+
 def test_roster_stream_equals_batch(spark, sf001, scratch_dir):
     docs = load_roster_documents(spark, table_path(sf001, "roster_docs"))
     landing = os.path.join(scratch_dir, "landing")
