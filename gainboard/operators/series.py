@@ -9,13 +9,15 @@ A *series* is one player's history of one metric, ordered by store time
 * the latest row is the last one in series order, even when its reading is
   NULL.
 
-Skew.  One player may hold a large share of all rows, so a series is never
-handled by one task as a whole.  Rows are first split into *chunks* (series
-plus UTC day of the store time).  Deltas and running sums are computed inside
-each chunk; a small per-chunk summary (first row, last row, chunk sum) then
-carries the missing link -- the delta between the last row of one chunk and
-the first row of the next -- and the gain of all earlier chunks.  The chunk
-summary has one row per series and day, so the second window is tiny.
+Ordinary series take one window over rows shuffled once by series.
+
+Skew.  One player may hold a large share of all rows, so a series of more than
+``HEAVY_ROWS`` rows is never handled by one task as a whole.  If there are any,
+their rows are first split into *chunks* (series plus UTC day of the store
+time); other series are one chunk each.  Deltas and running sums are computed
+inside each chunk; a small per-chunk summary (first row, last row, chunk sum)
+then carries the missing link -- the delta between the last row of one chunk
+and the first row of the next -- and the gain of all earlier chunks.
 Series-level results come straight from that summary without touching the
 rows again; row-level results join the summary back on the chunk key, which
 the rows are already partitioned by.
@@ -37,7 +39,43 @@ CHUNK = "_chunk"
 NULL_CHUNK_SECONDS = 253_402_214_400
 # Chunks are UTC days or hours, whatever the session's time zone.
 CHUNK_SECONDS = {"day": 86_400, "hour": 3_600}
-_ORDER = ("created_date", "id")
+# Rows above which a series is cut into chunks.
+HEAVY_ROWS = 1_000_000
+
+
+def _heavy_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Hashes of the keys of heavy series, or None if there are none.
+
+    There is at most one for every ``HEAVY_ROWS`` rows.
+    """
+    if rows.count() <= HEAVY_ROWS:
+        return None
+    heavy = rows.groupBy(F.xxhash64(*keys).alias("_heavy")).agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") > HEAVY_ROWS).select("_heavy")
+    return None if heavy.isEmpty() else heavy
+
+
+def _chunked(rows: DataFrame, keys: Sequence[str], heavy: DataFrame, chunk_unit: str) -> DataFrame:
+    """Rows with their chunk; all rows of a series that isn't heavy fall into one."""
+    marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(heavy), F.col("_key") == F.col("_heavy"), "left")
+    whole = F.timestamp_seconds(F.lit(0))
+    chunk = F.when(F.col("_heavy").isNotNull(), F.col(CHUNK)).otherwise(whole)
+    return _with_chunk(marked, chunk_unit).withColumn(CHUNK, chunk).drop("_key", "_heavy")
+
+
+def _whole_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], carry: Sequence[str] = (),
+                 with_first_key: bool = False) -> DataFrame:
+    """``series_steps`` with one task per series, and optionally the series' ``first_key`` so far."""
+    w = Window.partitionBy(*keys).orderBy(F.col("created_date").asc_nulls_last(), F.col("id"))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tracked = list(dict.fromkeys([*measures, *carry]))
+    before = rows.select("*", *[F.lag(c).over(w).alias(f"previous_{c}") for c in tracked],
+                         F.lead(F.lit(True)).over(w).isNull().alias("closes_series"))
+    deltas = before.select("*", *[F.coalesce(F.col(m) - F.col(f"previous_{m}"), F.lit(0)).alias(f"delta_{m}") for m in measures])
+    sums = deltas.select("*", *[F.sum(f"delta_{m}").over(running).alias(f"cumulative_{m}") for m in measures],
+                         *([F.min(first_key()).over(running).alias("first_key")] if with_first_key else []))
+    return sums.select(*rows.columns, *[f"{kind}_{m}" for m in measures for kind in ("delta", "cumulative")],
+                       *[f"previous_{c}" for c in tracked], "closes_series", *(["first_key"] if with_first_key else []))
 
 
 def _with_chunk(rows: DataFrame, chunk_unit: str) -> DataFrame:
@@ -145,8 +183,10 @@ def series_steps(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     ``closes_series`` marks the last row of each series.  NULL keys form their
     own series.
     """
+    if (heavy := _heavy_series(rows, keys)) is None:
+        return _whole_steps(rows, keys, measures, carry)
     out_cols = [F.col(c) for c in rows.columns]
-    rows, stand_in = _stand_in_keys(_with_chunk(rows, chunk_unit), keys)
+    rows, stand_in = _stand_in_keys(_chunked(rows, keys, heavy, chunk_unit), keys)
     tracked = list(dict.fromkeys([*measures, *carry]))
     local = _chunk_local(rows, stand_in, measures, carry, head_cols=tracked)
     # The summary also carries the original keys: when the caller keeps only
@@ -181,7 +221,12 @@ def series_latest(rows: DataFrame, keys: Sequence[str], measures: Sequence[str],
     (team NULL last, team, rsn) over the series' rows, which fixes where
     its metric first appears in report order.
     """
-    rows = _with_chunk(rows, chunk_unit)
+    if (heavy := _heavy_series(rows, keys)) is None:
+        steps = _whole_steps(rows, keys, measures, with_first_key=with_first_key).filter("closes_series")
+        return steps.select(*keys, *[c for c in latest_cols if c not in measures],
+                            *[c for m in measures for c in (m, f"delta_{m}", f"cumulative_{m}")],
+                            *(["first_key"] if with_first_key else []))
+    rows = _chunked(rows, keys, heavy, chunk_unit)
     local = _chunk_local(rows, keys, measures, (), head_cols=measures, with_first_key=with_first_key)
     summary = _chunk_summary(local, keys, measures, (), latest_cols, with_first_key)
     # The series' latest row sits in its last chunk; the gain of the whole

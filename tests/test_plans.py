@@ -47,3 +47,8 @@ def test_series_scan_reads_only_needed_columns(spark, sf0001):
 def test_one_exchange_per_series_stage(spark, sf0001):
     plan = _plan(history.latest_per_series(spark, sf0001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_ordinary_series_are_shuffled_once(spark, sf0001):
+    plan = _plan(history.snapshot_delta(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan

@@ -1,4 +1,4 @@
-"""The chunked series operators against a plain sequential computation."""
+"""The series operators against a plain sequential computation, for ordinary and for heavy series."""
 
 from __future__ import annotations
 
@@ -6,10 +6,16 @@ import random
 
 import pytest
 
+from gainboard.operators import series as operators
 from gainboard.operators.series import later_min, latest_rows, series_latest, series_steps
 from tests import builders as b
 
 
+@pytest.fixture(autouse=True, params=[0, 25, 1_000_000], ids=["all heavy", "some heavy", "none heavy"])
+def heavy_rows(request, monkeypatch):
+    monkeypatch.setattr(operators, "HEAVY_ROWS", request.param)
+
+
 def _random_rows(seed: int, n: int = 400):
     rng = random.Random(seed)
     rows = []
