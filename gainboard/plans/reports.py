@@ -226,6 +226,25 @@ def efficiency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_report(out, ["team", "rsn"])
 
 
+def corrected_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The efficiency scores beside those without the effect of missing, unranked and falling readings.
+
+    There a series gains its highest usable reading less its first usable one;
+    a reading is usable unless it is missing or negative.
+    """
+    t = _all(spark, data_dir)
+    official = side_by_side(build_scores(t, t["players"], t["rates"]))
+    rows = attach_players(all_family_rows(t).filter(F.col("metric").isNotNull()), t["players"])
+    usable = F.when(F.col("reading") >= 0, F.col("reading"))
+    place = F.struct(F.col("created_date").isNull(), "created_date", "id")
+    gains = rows.groupBy("rsn", "team", "family", "metric").agg(
+        F.coalesce(F.max(usable) - F.min_by(usable, F.when(usable.isNotNull(), place)), F.lit(0)).alias("gain"))
+    corrected = side_by_side(rate_weighted_sum(gains, t["rates"])).select(
+        F.col("rsn").alias("_rsn"), F.col("team").alias("_team"), *[F.col(s).alias(f"corrected_{s}") for s in ("ehb", "ehp", "ehc")])
+    same = (F.col("rsn") == F.col("_rsn")) & F.col("team").eqNullSafe(F.col("_team"))
+    return official.join(corrected, same).drop("_rsn", "_team")
+
+
 def efficiency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _all(spark, data_dir)
     scores = build_scores(t, t["players"], t["rates"])

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.operators.series import series_steps
+from gainboard.operators.gains import all_family_rows
+from gainboard.operators.layout import write_bucketed
+from gainboard.operators.series import series_latest, series_steps
 from gainboard.plans.common import tables
 from gainboard.plans.jobs import ingest_batch, working_store
-from gainboard.schemas import FACT_TABLES
+from gainboard.schemas import FACT_TABLES, FAMILIES
 from gainboard.session import fresh_folder
 from gainboard.sources.documents import load_snapshot_documents
 from gainboard.sources.tables import read_table, table_path
@@ -76,3 +80,27 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.toDF("table_name", "n_batches_before", "n_rows_before").join(
         after.toDF("table_name", "n_batches_after", "n_rows_after"), "table_name").select(
         "table_name", "n_batches_before", "n_batches_after", "n_rows_before", "n_rows_after")
+
+
+def lay_out_by_player(spark: SparkSession, data_dir: str, out_dir: str, prefix: str) -> dict[str, str]:
+    """Save the fact tables in buckets by player; returns the catalogue name of each."""
+    names = {name: f"{prefix}_{name}" for name in FACT_TABLES}
+    for name, table in names.items():
+        write_bucketed(read_table(spark, data_dir, name), table, table_path(out_dir, name))
+    return names
+
+
+def bucketed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reading and gain of every series, from fact tables laid out by player.
+
+    Only the layout moves rows. This query and later ones find each player's
+    rows in one bucket.
+    """
+    names = lay_out_by_player(spark, data_dir, fresh_folder(spark, "bucketed"), f"history_{uuid.uuid4().hex[:12]}")
+    parts = []
+    for family in FAMILIES:
+        rows = all_family_rows({family.table: spark.table(names[family.table])}, [family]).filter(F.col("metric").isNotNull())
+        gains = series_latest(rows.select("id", "player_id", "family", "metric", "reading", "created_date"),
+                              ["player_id", "metric"], ["reading"], ["family", "created_date"])
+        parts.append(gains.select("player_id", "family", "metric", "reading", F.col("cumulative_reading").alias("gain"), "created_date"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

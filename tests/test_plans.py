@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gainboard.plans import analytics, history, quality, reports, roster
+from gainboard.plans import analytics, history, quality, reports, roster, upkeep
 
 PLANS = {
     "series_gains_bossing": reports.series_gains_bossing,
@@ -52,3 +52,11 @@ def test_one_exchange_per_series_stage(spark, sf0001):
 def test_ordinary_series_are_shuffled_once(spark, sf0001):
     plan = _plan(history.snapshot_delta(spark, sf0001))
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_series_of_bucketed_tables_stay_in_place(spark, sf0001):
+    result = upkeep.bucketed_history(spark, sf0001)
+    assert "Exchange" not in _plan(result)
+    expected = history.latest_per_series(spark, sf0001).select("player_id", "boss_name", "kills")
+    assert sorted(map(tuple, result.filter("family = 'boss'").select("player_id", "metric", "reading").collect()), key=repr) == \
+        sorted(map(tuple, expected.filter("boss_name is not null").collect()), key=repr)

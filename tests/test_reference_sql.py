@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gainboard.plans import analytics, documents, history, jobs, quality, reports, roster, upkeep
+from gainboard.plans import analytics, documents, history, jobs, progress, quality, reports, roster, upkeep
 from gainboard.plans.reference_sql import available, reference_sql
 from gainboard.sources import documents as landed
 from gainboard.sources.tables import read_table, table_path
@@ -64,6 +64,8 @@ QUERIES = {
     "team_standings": reports.team_standings,
     "player_timeline": analytics.player_timeline,
     "player_activity": analytics.player_activity,
+    "play_sessions": progress.play_sessions,
+    "team_race": progress.team_race,
     "impossible_gains": quality.impossible_gains,
     "compact_history": upkeep.compact_history,
 }
