@@ -25,12 +25,11 @@ IN_HEAD = set("base basefont bgsound link meta noframes noscript script style te
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong strike "
              "sub sup time tt u var wbr big acronym nobr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that an opening tag of the same group ends, up to the given containers.
-SIBLINGS = {**{t: ({"p"}, set()) for t in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 "
-                                         "h4 h5 h6 header hr main nav ol p pre section table ul".split()},
-            "li": ({"li", "p"}, {"ul", "ol"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}),
-            "tr": ({"tr", "td", "th", "p"}, {"table"}), "td": ({"td", "th", "p"}, {"tr", "table"}),
-            "th": ({"td", "th", "p"}, {"tr", "table"})}
+# Which open elements an opening tag ends, as long as no other block stands in between.
+SIBLINGS = {**{t: {"p"} for t in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 "
+                                 "h4 h5 h6 header hr main nav ol p pre section table ul".split()},
+            "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
+            "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 LENGTHS, SHARES = (1, 40), (0.01, 0.5)
 
 
@@ -46,12 +45,19 @@ class Page:
     def _read(self, source: str) -> None:
         open_tags, node, links, at = [("#page", 0)], 0, 0, 0
         unseen = 0
+        # Where the open elements of each name stand, and the open blocks: pages
+        # may leave thousands open, too many to look through at every tag.
+        depths: dict[str, list[int]] = {}
+        blocks: list[int] = []
 
         def close(depth: int) -> None:
             nonlocal node, links, unseen
             for tag, _ in open_tags[depth:]:
                 links -= tag == "a"
                 unseen -= tag in UNSEEN
+                depths[tag].pop()
+                if tag not in INLINE:
+                    blocks.pop()
             del open_tags[depth:]
             node = open_tags[-1][1]
 
@@ -69,23 +75,17 @@ class Page:
             if not tag:
                 continue
             if found[1]:
-                depth = next((d for d in range(len(open_tags) - 1, 0, -1) if open_tags[d][0] == tag), 0)
-                if depth:
-                    close(depth)
+                if depths.get(tag):
+                    close(depths[tag][-1])
                     if tag not in INLINE:
                         self._add(node, " ", False)
                 continue
             if tag == "body":
-                close(next((d for d, (name, _) in enumerate(open_tags) if name == "head"), len(open_tags)))
+                close(depths["head"][0] if depths.get("head") else len(open_tags))
             elif open_tags[-1][0] == "head" and tag not in IN_HEAD:
                 close(len(open_tags) - 1)
-            ends, within = SIBLINGS.get(tag, ((), ()))
-            for depth in range(len(open_tags) - 1, 0, -1):
-                name = open_tags[depth][0]
-                if name in ends:
-                    close(depth)
-                elif name in within or (name not in INLINE and name not in ends):
-                    break
+            while blocks and open_tags[blocks[-1]][0] in SIBLINGS.get(tag, ()):
+                close(blocks[-1])
             if tag in VOID:
                 if tag in ("br", "hr"):
                     self._add(node, " ", False)
@@ -105,6 +105,9 @@ class Page:
                 node = len(self.tags) - 1
             links += tag == "a"
             unseen += tag in UNSEEN
+            depths.setdefault(tag, []).append(len(open_tags))
+            if tag not in INLINE:
+                blocks.append(len(open_tags))
             open_tags.append((tag, node))
 
     def _add(self, node: int, text: str, linked: bool) -> None:

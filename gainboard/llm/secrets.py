@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.errors import AnalysisException
 
-from gainboard.llm.storage import keep
+from gainboard.llm.storage import free_name, keep
 
 
 @dataclass(frozen=True)
@@ -165,10 +165,11 @@ def redact_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_co
     rewritten.
     """
     update_ledger(docs, ledger, id_col, text_col, rules)
-    found = ledger_findings(docs, ledger, rules).select(F.col("version").alias("_version"))
-    marked = docs.join(found, version_of(docs[text_col]) == found["_version"], "left")
+    version = free_name(docs, "_version")
+    found = ledger_findings(docs, ledger, rules).select(F.col("version").alias(version))
+    marked = docs.join(found, version_of(docs[text_col]) == found[version], "left")
     # One step per rule: nested, each rule would repeat the work of those before it.
     for rule in sorted(rules, key=lambda r: r.kind != "pem"):
         marked = marked.withColumn(text_col, F.when(
-            F.col("_version").isNotNull(), _marked(F.col(text_col), rule, mark)).otherwise(F.col(text_col)))
+            F.col(version).isNotNull(), _marked(F.col(text_col), rule, mark)).otherwise(F.col(text_col)))
     return marked.select(*docs.columns)

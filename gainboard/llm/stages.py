@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gainboard.llm import bpe, minhash, mixing, quality, secrets
-from gainboard.llm.storage import keep, read_collection, sent_if_few
+from gainboard.llm.storage import free_name, keep, read_collection, sent_if_few
 from gainboard.session import fresh_folder
 
 
@@ -34,10 +34,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Repeated rows of one id, or rows without one, share one number of copies.
     """
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])).filter("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *[docs[c] for c in docs.columns])
+    key, number, copy = (free_name(docs, name) for name in ("_id", "_copies", "_copy"))
+    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(number))
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies[key])).filter(F.col(number) > 0)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(number).cast("int")))).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -41,6 +41,14 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def sent_if_few(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``ids``, a table of one id per row, to be sent to every task of a join if it has at most ``most`` rows.
 
