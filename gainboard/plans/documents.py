@@ -11,7 +11,7 @@ from gainboard.operators.players import resolve_player_ids as _resolve
 from gainboard.operators.roster import flatten_roster
 from gainboard.plans.jobs import working_store
 from gainboard.sources.documents import (distinct_documents, load_roster_documents,
-                                         load_snapshot_documents, parse_snapshot_documents,
+                                         load_snapshot_documents, parse_snapshot_documents, single_deliveries,
                                          split_failed_documents as _split, stamped)
 from gainboard.sources.store import QUARANTINE
 from gainboard.sources.tables import read_table, table_path
@@ -28,7 +28,7 @@ def _valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed document once, parsed and classified."""
     docs = load_snapshot_documents(spark, table_path(data_dir, "snapshot_docs"))
-    return parse_snapshot_documents(distinct_documents(docs))
+    return parse_snapshot_documents(single_deliveries(docs))
 
 
 def usable_documents(parsed: DataFrame, players: DataFrame) -> DataFrame:

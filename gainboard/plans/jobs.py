@@ -29,7 +29,7 @@ from gainboard.plans.reports import (BOSSING_REPORT, CLUES_REPORT, EVENT_SKILLS_
                                      family_latest, spec_latest)
 from gainboard.schemas import FAMILIES, SNAPSHOT_DOCS, STORED_TABLES
 from gainboard.session import fresh_folder
-from gainboard.sources.documents import (distinct_documents, load_roster_documents,
+from gainboard.sources.documents import (load_roster_documents, single_deliveries,
                                          load_snapshot_documents, parse_snapshot_documents,
                                          split_failed_documents, stamped)
 from gainboard.sources.store import (GAIN_SUMMARIES, INGESTED, QUARANTINE, ROSTER_REJECTS, WAITING, Store,
@@ -130,7 +130,7 @@ def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest", p
     players = store.read("players")
     ids = snapshot_docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
     seen = store.read(INGESTED).select("doc_id").filter(F.col("doc_id").between(ids["low"], ids["high"]))
-    fresh = distinct_documents(snapshot_docs).join(seen, "doc_id", "left_anti")
+    fresh = single_deliveries(snapshot_docs).join(seen, "doc_id", "left_anti")
     if store.owns(WAITING):
         fresh = fresh.select(*SNAPSHOT_DOCS.fieldNames()).unionByName(due_documents(store, players))
     parsed = parse_snapshot_documents(fresh).persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,7 @@ without a snapshot get different quarantine reasons.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from gainboard.sources.tables import table_path
 NULL_PAYLOAD = "null_payload"
 MALFORMED = "malformed"
 NO_SNAPSHOT = "no_snapshot"
+# Repeated documents whose ids are sent to every task at most.
+MOST_SENT = 1_000_000
 
 
 def load_roster_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +52,27 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["doc_id"])
 
 
+def single_deliveries(docs: DataFrame) -> DataFrame:
+    """Like ``distinct_documents``, for documents with their bodies: those stay where they were read.
+
+    Copies are found from ids and places in the files alone. Of each document
+    delivered more than once the first copy stays. Documents that don't come
+    straight from files, such as a stream's batch, are compared as they are.
+    """
+    try:
+        placed = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return distinct_documents(docs)
+    first = placed.groupBy(F.col("doc_id").alias("_id")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = first.filter("_n > 1").drop("_n")
+    # Sent to all tasks while few; beyond that both sides are shuffled.
+    if repeated.count() <= MOST_SENT:
+        repeated = F.broadcast(repeated)
+    kept = placed.join(repeated, F.col("doc_id") == F.col("_id"), "left").filter(
+        F.col("_first").isNull() | (F.col("_place") == F.col("_first")))
+    return kept.select(*docs.columns)
+
+
 def parse_snapshot_documents(docs: DataFrame) -> DataFrame:
     """Parse bodies into ``doc`` (struct) and classify them.
 

@@ -28,6 +28,11 @@ def test_bodies_are_judged_strictly(spark, payload, reason):
     assert parse_snapshot_documents(docs).first()["reason"] == reason
 
 
+def test_repeated_names_in_a_body_are_valid(spark):
+    body = BODY.replace("{", '{"note": 1, "note": 2, ', 1)
+    assert parse_snapshot_documents(spark.createDataFrame([(1, body)], "doc_id long, payload string")).first().reason is None
+
+
 def test_long_maps_and_large_ids_load(spark):
     skills = {f"m{i}": {"metric": f"m{i}", "experience": i, "ehp": 0.0, "rank": 1} for i in range(5000)}
     body = json.loads(BODY)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from gainboard.plans import analytics, history, quality, reports, roster, upkeep
+from gainboard.plans import analytics, documents, history, quality, reports, roster, upkeep
 
 PLANS = {
     "series_gains_bossing": reports.series_gains_bossing,
@@ -60,3 +62,11 @@ def test_series_of_bucketed_tables_stay_in_place(spark, sf0001):
     expected = history.latest_per_series(spark, sf0001).select("player_id", "boss_name", "kills")
     assert sorted(map(tuple, result.filter("family = 'boss'").select("player_id", "metric", "reading").collect()), key=repr) == \
         sorted(map(tuple, expected.filter("boss_name is not null").collect()), key=repr)
+
+
+def test_bodies_are_not_shuffled(spark, sf001):
+    """Repeated documents are found without moving their bodies, parsed or not."""
+    rows = documents.flatten_skills(spark, sf001)
+    plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[(.*?)\]\n", plan)
+    assert moved and not any("payload" in columns or "doc#" in columns for columns in moved)

@@ -49,3 +49,16 @@ def test_summaries_answer_for_ranges(spark, sf001):
         for value, q in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
             below, upto = sum(g < value for g in found), sum(g <= value for g in found)
             assert value in found and below - 0.01 * n <= q * n <= upto + 0.01 * n
+
+
+def test_approximate_figures_are_near_the_exact_ones(spark, sf001):
+    gains = {}
+    for r in analytics._gains(spark, sf001).collect():
+        gains.setdefault((r.family, r.metric), []).append(r.gain)
+    for r in analytics.approx_gain_quantiles(spark, sf001).collect():
+        found = gains[r.family, r.metric]
+        for value, q in ((r.p50, 0.5), (r.p90, 0.9), (r.p99, 0.99)):
+            assert sum(g < value for g in found) <= q * len(found) + 1 and sum(g <= value for g in found) >= q * len(found) - 1
+    for r in analytics.approx_active_players(spark, sf001).collect():
+        exact = sum(g > 0 for g in gains[r.family, r.metric])
+        assert abs(r.active_players - exact) <= max(1, 0.05 * exact)

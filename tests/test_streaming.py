@@ -8,14 +8,15 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gainboard.plans.jobs import ingest_batch, load_roster_batch
+from gainboard.plans.jobs import ingest_batch, load_roster_batch, working_store
+from gainboard.plans.reports import build_efficiency_report
 from gainboard.session import DISK_STATE_STORE, STATE_STORE_KEY
 from gainboard.operators.players import ids_by_name
 from gainboard.sources.documents import load_roster_documents, load_snapshot_documents, parse_snapshot_documents
 from gainboard.sources.store import Store, read_report
-from gainboard.sources.tables import table_path
+from gainboard.sources.tables import read_table, table_path
 from gainboard.streaming import (start_ingest_volume, start_landing_streams, start_latest_readings, start_roster_stream,
-                                 start_snapshot_stream)
+                                 start_snapshot_stream, stream_refresh)
 from gainboard.streaming.boards import ingest_volume, latest_readings
 from gainboard.streaming.ingest import stream_totals
 from gainboard.streaming.landing import landing_report
@@ -87,6 +88,19 @@ def test_documents_wait_for_their_names(spark, sf0001, scratch_dir):
     assert got == {name: (ids.get(name), len(found), rows.get(ids.get(name), 0)) for name, found in names.items()}
 
 
+def test_reports_follow_the_stream(spark, sf0001):
+    """After the last batch the report is that of a batch ingest."""
+    got = stream_refresh(spark, sf0001)
+    store = working_store(spark, sf0001)
+    ingest_batch(store, load_snapshot_documents(spark, table_path(sf0001, "snapshot_docs")))
+    t = {name: store.read(name) for name in ("skilling", "bossing", "clues")}
+    expected = build_efficiency_report(t, store.read("players"), read_table(spark, sf0001, "rates"))
+
+    def scores(frame):
+        return sorted(repr((r.rsn, r.team, *(s and round(s, 6) for s in (r.ehb, r.ehp, r.ehc)))) for r in frame.collect())
+    assert scores(got) == scores(expected)
+
+
 def test_roster_stream_equals_batch(spark, sf001, scratch_dir):
     docs = load_roster_documents(spark, table_path(sf001, "roster_docs"))
     landing = os.path.join(scratch_dir, "landing")
