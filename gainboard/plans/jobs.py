@@ -143,9 +143,10 @@ def ingest_batch(store: Store, snapshot_docs: DataFrame, kind: str = "ingest", p
         facts = {name: FACT_BUILDERS[name](usable) for name in INGEST_TARGETS}
         if with_gains:
             start_gains(store)
+        parts = {"part": utc_day("created_date").cast("string")} if by_day else {}
         with store.batch(kind) as batch_id:
             for name, rows in facts.items():
-                store.write_batch(name, rows, batch_id, utc_day("created_date").cast("string") if by_day else None)
+                store.write_batch(name, rows, batch_id, **parts)
             store.write_batch(QUARANTINE, rejected, batch_id)
             if park:
                 unknown = valid.join(players.select("rsn"), "rsn", "left_anti")
