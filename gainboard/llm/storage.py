@@ -12,6 +12,9 @@ import gainboard
 from gainboard.session import fresh_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows go to Python workers in batches of up to this many bytes, unless the session
+# says otherwise: by number alone, a batch of long texts takes much memory.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped: set[str] = set()
 
 
@@ -63,6 +66,8 @@ def ship_package(spark: SparkSession) -> None:
     Operators with Python functions need it there, whether or not the cluster
     has the package installed.
     """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(8 << 20))
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         root = os.path.dirname(os.path.dirname(os.path.abspath(gainboard.__file__)))
