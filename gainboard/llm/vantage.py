@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gainboard.llm.storage import keep
-from gainboard.llm.vectors import unit, unpack, usable_vectors
+from gainboard.llm.vectors import scaled, unit, unpack, usable_vectors
 
 SHARD = 8192
+# Queries that search a tree together.
 QUERIES = 4096
 LEAF = 128
 
@@ -77,21 +80,36 @@ class VantageTree:
         return best, rows
 
 
-def _search_shard(k: int, factor: float):
-    def run(cell: pd.DataFrame) -> pd.DataFrame:
-        asked, points = cell[cell["is_query"]], cell[~cell["is_query"]]
-        if asked.empty or points.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
-        queries, own = unpack(asked["vector"].tolist()), asked["vec_id"].to_numpy()
-        vectors, ids = unpack(points["vector"].tolist()), points["vec_id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        vectors, ids = vectors[order], ids[order]
-        distance, rows = VantageTree(unit(vectors), ids).search(unit(queries), own, k, factor)
+def _search_shards(k: int, factor: float):
+    """Searches rows that come by shard, each shard's points before its queries.
+
+    So every tree is built once, and any number of queries passes by it.
+    """
+    def search(tree: VantageTree, vectors: np.ndarray, asked: pd.DataFrame) -> pd.DataFrame:
+        queries, own = scaled(unpack(asked["vector"].tolist())), asked["vec_id"].to_numpy()
+        distance, rows = tree.search(unit(queries), own, k, factor)
         at, place = np.nonzero(np.isfinite(distance))
         found = rows[at, place]
         one, other = queries[at], vectors[found]
         score = (one * other).sum(axis=1) / np.sqrt((one * one).sum(axis=1)) / np.sqrt((other * other).sum(axis=1))
-        return pd.DataFrame({"query_id": own[at], "vec_id": ids[found], "score": score})
+        return pd.DataFrame({"query_id": own[at], "vec_id": tree.ids[found], "score": score})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, points, tree, vectors = None, [], None, None
+        for batch in batches:
+            for number, rows in batch.groupby("shard"):
+                if number != shard:
+                    shard, points, tree = number, [], None
+                asked = rows[rows["is_query"]]
+                if len(asked) < len(rows):
+                    points.append(rows[~rows["is_query"]])
+                if points and len(asked):
+                    held = pd.concat(points).sort_values("vec_id")
+                    vectors, points = scaled(unpack(held["vector"].tolist())), []
+                    tree = VantageTree(unit(vectors), held["vec_id"].to_numpy())
+                if tree:
+                    for start in range(0, len(asked), QUERIES):
+                        yield search(tree, vectors, asked[start:start + QUERIES])
     return run
 
 
@@ -106,23 +124,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, facto
     ``usable_vectors``) take no part, nor do rows without an id; of repeated
     ids one row counts. Other columns are ignored. All vectors have one length.
 
-    Every shard of vectors meets every block of queries in a task of its own.
+    Vectors are dealt to shards by their id and stay there. Only the queries
+    are copied, once to each shard.
     """
     points = keep(usable_vectors(vectors, id_col, vector_col).filter("vec_id is not null").dropDuplicates(["vec_id"]),
                   "vantage-points")
-    asked = keep(usable_vectors(queries, id_col, vector_col).filter("vec_id is not null").dropDuplicates(["vec_id"]),
-                 "vantage-queries")
-    shards, blocks = -(-points.count() // SHARD) or 1, -(-asked.count() // QUERIES) or 1
-
-    def spread(rows: DataFrame, own: str, parts: int, other: str, others: int, is_query: bool) -> DataFrame:
-        return rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
-                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
-                           F.lit(is_query).alias("is_query"), "vec_id", "vector")
-
-    cells = spread(points, "shard", shards, "block", blocks, False).unionByName(
-        spread(asked, "block", blocks, "shard", shards, True))
-    found = cells.groupBy("shard", "block").applyInPandas(
-        _search_shard(k, factor), "query_id long, vec_id long, score double")
+    asked = usable_vectors(queries, id_col, vector_col).filter("vec_id is not null").dropDuplicates(["vec_id"])
+    shards = -(-points.count() // SHARD) or 1
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    rows = points.select(own.alias("shard"), F.lit(False).alias("is_query"), "vec_id", "vector").union(
+        asked.select(every.alias("shard"), F.lit(True).alias("is_query"), "vec_id", "vector"))
+    found = rows.repartition("shard").sortWithinPartitions("shard", "is_query").mapInPandas(
+        _search_shards(k, factor), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

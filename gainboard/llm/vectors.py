@@ -42,6 +42,14 @@ def unpack(vectors) -> np.ndarray:
     return np.frombuffer(b"".join(vectors), np.float64).reshape(len(vectors), -1)
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Rows times a power of two each, so that squares of very large or small components stay in range.
+
+    Cosines remain the same to the last bit.
+    """
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled to length one; very large or small components do no harm."""
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)

@@ -28,11 +28,16 @@ def cosines(rows):
     return [r[0] for r in good], [r[2] for r in good], matrix @ matrix.T
 
 
-@pytest.mark.parametrize("shard", [8192, 90])
-def test_neighbours_match_brute_force(spark, rows, shard, monkeypatch):
+@pytest.mark.parametrize(("shard", "batch"), [(8192, "10000"), (90, "7")])
+def test_neighbours_match_brute_force(spark, rows, shard, batch, monkeypatch):
+    """Also with points and queries of a shard that come in many batches."""
     monkeypatch.setattr(vantage, "SHARD", shard)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch)
     vectors = spark.createDataFrame(rows, SCHEMA)
     got = vantage.nearest_neighbours(vectors, vectors.filter("vec_id % 25 = 0")).orderBy("query_id", "rank").collect()
+    spark.conf.set(setting, before)
     ids, _, cosine = cosines(rows)
     expected = []
     for at in (i for i, v in enumerate(ids) if v % 25 == 0):
@@ -41,6 +46,13 @@ def test_neighbours_match_brute_force(spark, rows, shard, monkeypatch):
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == expected
 
 
+def test_neighbours_of_very_large_and_small_numbers(spark):
+    data = [(1, [3e200, 4e200]), (2, [4e-200, 3e-200]), (3, [0.0, 1e-310])]
+    vectors = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    got = vantage.nearest_neighbours(vectors, vectors.filter("vec_id = 1")).orderBy("rank").collect()
+    assert [(r.vec_id, pytest.approx(r.score)) for r in got] == [(2, 0.96), (3, 0.8)]
+
+
 @pytest.mark.parametrize("cell", [2048, 16])
 def test_vector_links_match_brute_force(spark, rows, cell, monkeypatch):
     monkeypatch.setattr(quantised, "CELL", cell)
@@ -104,6 +116,27 @@ def test_ranks_settle_on_long_chains_and_cycles(spark):
     assert got == pytest.approx({f"h{i}": x for i, x in enumerate(expected) if x}, rel=1e-5)
 
 
+def test_scores_match_solved_equations(spark):
+    """Trust along the links from allowed pages, distrust against them from blocked pages."""
+    names = ["good.org", "b.com", "one.net", "two.net", "three.net"]
+    links = {0: [2, 3, 3], 1: [4], 2: [1, 3], 3: [1, 4], 4: [0, 2]}
+    rows = [(i, f"http://{names[i]}/de/", "".join(f"<a href='http://{names[j]}/'>" for j in to)) for i, to in links.items()]
+    got = {r.page_id: r for r in hosts.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    share = np.zeros((5, 5))
+    for i, to in links.items():
+        for j in to:
+            share[i, j] += 1 / len(to)
+    back = (share / share.sum(axis=0)).T
+
+    def spread(flow: np.ndarray, seed: int) -> np.ndarray:
+        return np.linalg.solve(np.eye(5) - 0.85 * flow.T, 0.15 * np.eye(5)[seed])
+
+    trust, distrust = spread(share, 0), spread(back, 1)
+    score = (trust - distrust) / (trust + distrust)
+    assert {i: r.score for i, r in got.items()} == pytest.approx(dict(enumerate(score)), abs=1e-4)
+    assert {i: r.verdict for i, r in got.items() if i > 1} == {i: "block" if score[i] < -1 / 3 else "allow" for i in (2, 3, 4)}
+
+
 def test_distrust_reaches_far_hosts(spark):
     """Each host links to the next one, and the last of them to a host with blocked pages."""
     names = [f"far{i}.net" for i in range(14)] + ["b.com"]
