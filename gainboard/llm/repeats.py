@@ -29,6 +29,8 @@ SPAN = 1 << 16
 _PLACE = np.uint64((1 << 28) - 1)
 # Part of the anchor's hash will do: more strings may share it, but each is compared as a whole.
 COLUMNS = {"anchor": np.uint32, "fragment": np.uint64, "doc": np.int64, "start": np.uint32, "size": np.uint16}
+# What is still needed of a settled fragment.
+SPANS = ("doc", "start", "size")
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -94,16 +96,21 @@ def _settle(parts: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndar
 
 
 def _packed(found: list[dict[str, np.ndarray]], buckets: int) -> pa.RecordBatch:
-    """Fragments packed by bucket. Those settled among themselves go along as such, once per document."""
+    """Fragments packed by bucket.
+
+    Those settled among themselves need not meet any others. They are dealt by
+    document, so that a passage common to many documents fills no bucket.
+    """
     settled, parts = _settle({c: np.concatenate([f[c] for f in found]) for c in COLUMNS})
-    bucket = parts["anchor"] % np.uint64(buckets)
+    bucket = np.where(settled, parts["doc"] % buckets, (parts["anchor"] % np.uint64(buckets)).astype(np.int64))
     order = np.lexsort((parts["start"], parts["doc"], settled, bucket))
     bucket, settled = bucket[order], settled[order]
     cuts = np.flatnonzero(_groups(bucket, settled)) if len(order) else order
     ends = np.append(cuts[1:], len(order))
-    packed = [pa.array([_pack(parts[c][order[a:b]]) for a, b in zip(cuts, ends)], pa.binary()) for c in COLUMNS]
+    packed = [pa.array([b"" if settled[a] and c not in SPANS else _pack(parts[c][order[a:b]]) for a, b in zip(cuts, ends)],
+                       pa.binary()) for c in COLUMNS]
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[cuts].astype(np.int64)), pa.array(settled[cuts]), *packed], ["bucket", "settled", *COLUMNS])
+        [pa.array(bucket[cuts]), pa.array(settled[cuts]), *packed], ["bucket", "settled", *COLUMNS])
 
 
 def _file(length: int, buckets: int):
@@ -143,7 +150,7 @@ def _settle_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             np.minimum.at(low, anchors[~settled], docs[~settled])
             np.maximum.at(high, anchors[~settled], docs[~settled])
             still_open = ~settled & (low[anchors] < high[anchors])
-            out = {c: np.concatenate([done[c], parts[c][settled], parts[c][still_open]]) for c in COLUMNS}
+            out = {c: np.concatenate([done[c], parts[c][settled], parts[c][still_open]]) for c in SPANS}
             yield pa.RecordBatch.from_arrays([
                 pa.array(out["doc"]), pa.array(out["start"].astype(np.int64)), pa.array(out["size"].astype(np.int64)),
                 pa.array(np.append(np.zeros(len(done["doc"]) + settled.sum(), np.int64),
