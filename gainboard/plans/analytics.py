@@ -63,9 +63,10 @@ def window_gains(spark: SparkSession, data_dir: str, from_ts: datetime = WINDOW_
                  to_ts: datetime = WINDOW_TO) -> DataFrame:
     """Gain per player and metric from rows stored in [from_ts, to_ts)."""
     t = _facts(spark, data_dir, "players")
-    joined = attach_players(all_family_rows(t), t["players"])
-    steps = series_steps(joined, SERIES, ["reading"])
-    inside = steps.filter((F.col("created_date") >= _ts(from_ts)) & (F.col("created_date") < _ts(to_ts)))
+    # A change looks back only, so rows stored later are not even read.
+    rows = all_family_rows(t).filter(F.col("created_date") < _ts(to_ts))
+    steps = series_steps(attach_players(rows, t["players"]), SERIES, ["reading"])
+    inside = steps.filter(F.col("created_date") >= _ts(from_ts))
     return inside.groupBy("rsn", "team", "family", "metric").agg(
         F.sum("delta_reading").cast("bigint").alias("gain"))
 
