@@ -10,8 +10,11 @@ from gainboard.functions.labels import metric_label
 from gainboard.operators import ingest as ops
 from gainboard.operators.players import resolve_player_ids
 from gainboard.plans import documents as jobs
+from gainboard.schemas import SNAPSHOT_DOCS
 from gainboard.sources.documents import (distinct_documents, parse_snapshot_documents, read_snapshot_documents,
-                                         snapshot_envelopes, split_failed_documents, stamped)
+                                         single_deliveries, snapshot_envelopes, split_failed_documents, stamped,
+                                         with_places)
+from gainboard.streaming.source import landed_stream
 from tests import builders as b
 
 
@@ -130,3 +133,19 @@ def test_document_jobs_count_redelivered_copies_once(spark, scratch_dir):
     assert rows(jobs.metric_labels, "slug", "label", "n_documents") == [
         ("arena_points", "Arena Points", 2), ("clue_scrolls_easy", "Clue Scrolls Easy", 2),
         ("guardians_of_the_rift", "Guardians Of The Rift", 2), ("mining", "Mining", 2), ("stone_giant", "Stone Giant", 2)]
+
+
+def test_stream_batches_keep_bodies_in_place(spark, scratch_dir):
+    """Made-up documents, one landed twice: a stream's batch finds the copy without moving any body."""
+    rows = [(1, None, "a", "{}"), (2, None, "b", "{}"), (1, None, "a", "{}")]
+    spark.createDataFrame(rows, SNAPSHOT_DOCS).coalesce(1).write.parquet(f"{scratch_dir}/docs")
+    seen = []
+
+    def handle(batch, epoch):
+        single = single_deliveries(batch)
+        plan = single._jdf.queryExecution().optimizedPlan().toString()
+        seen.append((sorted(r.doc_id for r in single.collect()), single.columns, "first(payload" in plan))
+    stream = with_places(landed_stream(spark, SNAPSHOT_DOCS, f"{scratch_dir}/docs"))
+    stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{scratch_dir}/progress").trigger(
+        availableNow=True).start().awaitTermination()
+    assert seen == [([1, 2], SNAPSHOT_DOCS.fieldNames(), False)]
