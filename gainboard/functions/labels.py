@@ -16,12 +16,14 @@ def metric_label(slug: Column | str) -> Column:
     upper-cased and the rest lower-cased, so ``the_3rd_warden`` becomes
     ``The 3Rd Warden`` and ``tz-vek_x`` becomes ``Tz-Vek X``.  The text is
     split into letter and non-letter runs, each letter run goes through
-    ``initcap`` and the pieces are joined again, all inside the JVM.
+    ``initcap`` and the pieces are joined again, all inside the JVM.  Slugs of
+    plain letters and underscores, nearly all there are, need no splitting.
     """
     col = F.col(slug) if isinstance(slug, str) else slug
     spaced = F.translate(col, "_", " ")
     pieces = F.regexp_extract_all(spaced, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return F.when(col.rlike(r"\A[A-Za-z_]*\z"), F.initcap(spaced)).otherwise(
+        F.array_join(F.transform(pieces, lambda p: F.initcap(p)), ""))
 
 
 def contains_any(col: Column | str, fragments: Iterable[str]) -> Column:

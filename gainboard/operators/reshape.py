@@ -57,7 +57,8 @@ def pivot_metrics(latest: DataFrame, metric: str, fields: Sequence[str], metrics
     """
     entries = F.map_from_entries(F.collect_list(
         F.struct(F.col(metric), F.struct(*[F.col(f) for f in fields]))))
-    grouped = latest.groupBy(*row_keys).agg(entries.alias("_cells"))
+    # Sorted before the cells are laid out, since a sort works its input out twice.
+    grouped = order_report(latest.groupBy(*row_keys).agg(entries.alias("_cells")), row_keys)
     names = F.array(*[F.lit(m) for m in metrics]) if metrics else F.array().cast("array<string>")
     cells = F.transform(names, lambda m: F.struct(
         m.alias(metric), *[F.element_at(F.col("_cells"), m)[f].alias(f) for f in fields]))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.timefmt import utc_text
-from gainboard.operators.gains import all_family_rows, family_rows, series_gains
+from gainboard.operators.gains import all_family_rows, latest_by_name, series_gains
 from gainboard.operators.players import attach_players
 from gainboard.operators.reshape import (filter_metrics, metric_order, metric_order_from_keys, ordered_metrics,
                                          order_report, pivot_metrics, select_report_columns)
@@ -61,13 +61,9 @@ def family_latest(facts: dict[str, DataFrame], players: DataFrame,
 
     Columns: rsn, family, metric, team, created_date, then ``reading`` and
     ``hours`` each with ``delta_`` and ``cumulative_``, and ``first_key``
-    (where the series' metric first appears in report order).  NULL metrics
-    are dropped; facts join their player first, so series are keyed by name.
+    (where the series' metric first appears in report order).
     """
-    long_rows = all_family_rows(facts, families).filter(F.col("metric").isNotNull())
-    joined = attach_players(long_rows, players)
-    return series_latest(joined, ["rsn", "family", "metric"], ["reading", "hours"],
-                         ["team", "created_date"], with_first_key=True)
+    return latest_by_name(all_family_rows(facts, families), players, ["reading", "hours"], with_first_key=True)
 
 
 def spec_latest(latest: DataFrame, spec: WideSpec, skills: Sequence[str] | None = None) -> DataFrame:
@@ -99,7 +95,7 @@ def build_wide_report(latest: DataFrame, spec: WideSpec, metrics: Sequence[str]
         metrics = ordered_metrics(metric_order_from_keys(latest, metric))
     shown = latest.withColumn("created_date", utc_text("created_date"))
     build = select_report_columns if flat else pivot_metrics
-    return order_report(build(shown, metric, spec.fields, metrics), ["rsn", "team"])
+    return build(shown, metric, spec.fields, metrics)
 
 
 def build_stats_report(stats: DataFrame, players: DataFrame) -> DataFrame:

@@ -70,3 +70,9 @@ def test_bodies_are_not_shuffled(spark, sf001):
     plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     moved = re.findall(r"\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[(.*?)\]\n", plan)
     assert moved and not any("payload" in columns or "doc#" in columns for columns in moved)
+
+
+def test_only_latest_rows_meet_the_players(spark, sf0001):
+    """Series are built by player id, so that the join with the names reads one row per series."""
+    plan = _plan(reports.series_gains_bossing(spark, sf0001))
+    assert plan.index("Join") < plan.index("Window")
