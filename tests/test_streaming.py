@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gainboard.plans.jobs import ingest_batch, load_roster_batch, working_store
+from gainboard.plans.jobs import INGEST_TARGETS, ingest_batch, load_roster_batch, working_store
 from gainboard.plans.reports import build_efficiency_report
 from gainboard.session import DISK_STATE_STORE, STATE_STORE_KEY
 from gainboard.operators.players import ids_by_name
 from gainboard.sources.documents import load_roster_documents, load_snapshot_documents, parse_snapshot_documents
-from gainboard.sources.store import Store, read_report
+from gainboard.sources.store import INGESTED, QUARANTINE, Store, read_report
 from gainboard.sources.tables import read_table, table_path
 from gainboard.streaming import (start_ingest_volume, start_landing_streams, start_latest_readings, start_roster_stream,
                                  start_snapshot_stream, stream_refresh)
@@ -53,6 +55,25 @@ def test_ingest_stream_equals_batch_across_restart(spark, sf001, scratch_dir):
         assert sorted(streamed.read(table).collect()) == sorted(batch.read(table).collect())
 
 
+def test_streamed_documents_are_parsed_once(spark, sf0001, scratch_dir, monkeypatch):
+    """Every table is written from the persisted documents, also by the first stream of a session."""
+    session = spark.newSession()
+    plans = {}
+    write = Store.write_batch
+
+    def watched(store, name, rows, batch_id, **parts):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        plans[name] = plan.getvalue()
+        write(store, name, rows, batch_id, **parts)
+    monkeypatch.setattr(Store, "write_batch", watched)
+    for turn in ("first", "second"):
+        plans.clear()
+        store = Store(session, os.path.join(scratch_dir, turn), base=sf0001)
+        _run(start_snapshot_stream(session, table_path(sf0001, "snapshot_docs"), store, os.path.join(scratch_dir, f"{turn}-ckpt")))
+        assert [name for name in (*INGEST_TARGETS, QUARANTINE, INGESTED) if "InMemoryTableScan" not in plans[name]] == []
+
+
 def test_documents_wait_for_their_names(spark, sf0001, scratch_dir):
     """Snapshots and rosters land in turns and the streams restart; the result is that of one batch load each."""
     docs = load_snapshot_documents(spark, table_path(sf0001, "snapshot_docs"))
