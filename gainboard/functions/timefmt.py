@@ -36,9 +36,8 @@ def utc_text(col: Column | str) -> Column:
     secs = F.unix_seconds(_c(col))
     day = _unix_day(col)
     sod = secs - day * F.lit(SECONDS_PER_DAY)
-    text = F.format_string("%s %02d:%02d:%02d", F.date_from_unix_date(day.cast("int")).cast("string"),
-                           (sod / 3600).cast("int"), ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
-    return F.when(secs.isNotNull(), text)
+    clock = [F.lpad(part.cast("int").cast("string"), 2, "0") for part in (sod / 3600, (sod % 3600) / 60, sod % 60)]
+    return F.concat(F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(" "), F.concat_ws(":", *clock))
 
 
 def parse_timestamp(col: Column | str) -> Column:

@@ -60,8 +60,9 @@ def pivot_metrics(latest: DataFrame, metric: str, fields: Sequence[str], metrics
     # Sorted before the cells are laid out, since a sort works its input out twice.
     grouped = order_report(latest.groupBy(*row_keys).agg(entries.alias("_cells")), row_keys)
     names = F.array(*[F.lit(m) for m in metrics]) if metrics else F.array().cast("array<string>")
-    cells = F.transform(names, lambda m: F.struct(
-        m.alias(metric), *[F.element_at(F.col("_cells"), m)[f].alias(f) for f in fields]))
+    # Each metric is looked up once, not once for every field.
+    found = F.transform(names, lambda m: F.struct(m.alias("name"), F.element_at(F.col("_cells"), m).alias("cell")))
+    cells = F.transform(found, lambda x: F.struct(x["name"].alias(metric), *[x["cell"][f].alias(f) for f in fields]))
     return grouped.select(*row_keys, cells.alias("cells"))
 
 

@@ -219,11 +219,12 @@ def build_reports(store: Store, rates: DataFrame,
 
     The latest row of every skill, boss and clue series is computed once, in
     one pass, and shared by the four wide reports and the efficiency scores;
-    it is returned persisted so the caller can release it after writing.
+    it is returned persisted so the caller can release it after writing.  A
+    player's rows are kept together, since every report gathers them.
     """
     t = {n: store.read(n) for n in STORED_TABLES}
     players = t["players"]
-    latest = family_latest(t, players).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = family_latest(t, players).repartition("rsn", "team").persist(StorageLevel.MEMORY_AND_DISK)
     out = {"stats_report": build_stats_report(t["stats"], players)}
     for spec in (SKILLING_REPORT, BOSSING_REPORT, CLUES_REPORT, EVENT_SKILLS_REPORT):
         out[spec.name] = build_wide_report(spec_latest(latest, spec), spec, flat=flat)

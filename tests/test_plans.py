@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from gainboard.plans import analytics, documents, history, quality, reports, roster, upkeep
+from gainboard.plans import analytics, documents, history, jobs, quality, reports, roster, upkeep
+from gainboard.sources.store import Store
+from gainboard.sources.tables import read_table
 
 PLANS = {
     "series_gains_bossing": reports.series_gains_bossing,
@@ -56,6 +58,17 @@ def test_ordinary_series_are_shuffled_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_published_reports_gather_players_in_place(spark, sf0001):
+    """The latest rows lie together by player, so each wide report moves only its finished rows, to sort them."""
+    built, latest = jobs.build_reports(Store(spark, sf0001), read_table(spark, sf0001, "rates"))
+    try:
+        for spec in reports.WIDE_REPORTS:
+            own = _plan(built[spec.name]).split("InMemoryRelation")[0]
+            assert own.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in own, spec.name
+    finally:
+        latest.unpersist()
+
+
 def test_series_of_bucketed_tables_stay_in_place(spark, sf0001):
     result = upkeep.bucketed_history(spark, sf0001)
     assert "Exchange" not in _plan(result)
